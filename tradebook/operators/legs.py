@@ -29,6 +29,7 @@ LEG_COLS = (
     "price",
     "usd_price",
     "usd_amount",
+    "usd_rate",
 )
 
 # Token rules are a fixed handful of rows; broadcast only below this bound.
@@ -127,6 +128,7 @@ def build_legs(
     )
     return (
         valued.withColumn("usd_price", usd_price)
+        .withColumn("usd_rate", F.col("_rate"))
         .withColumn("usd_amount", F.col("qty") * F.col("usd_price"))
         .withColumn("leg_rank", F.col("leg_rank").cast("int"))
         .select(*LEG_COLS)

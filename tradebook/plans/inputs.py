@@ -26,18 +26,42 @@ from tradebook.sources.tables import read_raw
 class Inputs:
     """Lazily built tables of one data folder (``<root>/<table>.parquet``)."""
 
-    def __init__(self, spark: SparkSession, root: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+        accounts: DataFrame | None = None,
+        exported_until: str | None = None,
+        orders: DataFrame | None = None,
+    ):
+        """``accounts`` (a DataFrame with ``account_id``) restricts the account-owned
+        tables to those accounts; ``exported_until`` keeps only export rows made at or
+        before that time (the state of an earlier run). ``orders`` replaces the current
+        order table (for example one maintained by a stream)."""
         self.spark = spark
         self.root = root
         self.rows_per_bucket = rows_per_bucket
+        self.accounts = accounts
+        self.exported_until = exported_until
+        self._orders = orders
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.root, name)
+        df = read_raw(self.spark, self.root, name)
+        if name == "order_history" and self.exported_until is not None:
+            df = df.filter(F.col("exported_at") <= F.lit(self.exported_until).cast("timestamp_ntz"))
+        if self.accounts is not None and name in ("order_history", "manual_trades", "deposit_history"):
+            df = df.join(self.accounts.select("account_id").distinct(), "account_id", "left_semi")
+        return df
 
     # Orders -------------------------------------------------------------------
     @cached_property
     def orders(self) -> DataFrame:
         """Current orders: latest export version per order id."""
+        if self._orders is not None:
+            if self.accounts is None:
+                return self._orders
+            return self._orders.join(self.accounts.select("account_id").distinct(), "account_id", "left_semi")
         return current_orders(self.raw("order_history"))
 
     @cached_property
