@@ -69,7 +69,7 @@ def running_ledger(legs: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCK
     separately by ``number_ledger_rows``.
     """
     sided = split_by_side(legs)
-    bucketed = hot_key_buckets(sided, KEY, "ts", "_bkt", rows_per_bucket=rows_per_bucket)
+    bucketed, bkt = hot_key_buckets(sided, KEY, "ts", "_bkt", rows_per_bucket=rows_per_bucket)
     stage1 = running_sums(
         bucketed,
         KEY,
@@ -82,7 +82,7 @@ def running_ledger(legs: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCK
             "cum_sell_qty": F.col("sell_qty"),
             "cum_sell_amount": F.col("sell_amount"),
         },
-        "_bkt",
+        bkt,
     ).withColumns(
         {
             "n_buys": F.col("n_buys").cast("long"),
@@ -100,14 +100,16 @@ def running_ledger(legs: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCK
         }
     )
     term = (F.col("sell_price") - F.col("avg_buy_price")) * F.col("sell_qty")
-    stage2 = running_sums(stage1, KEY, ORDER, {"realized_pnl": term}, "_bkt")
-    return stage2.withColumn("realized_pnl", F.coalesce(F.col("realized_pnl"), F.lit(0.0))).drop("_bkt")
+    stage2 = running_sums(stage1, KEY, ORDER, {"realized_pnl": term}, bkt)
+    out = stage2.withColumn("realized_pnl", F.coalesce(F.col("realized_pnl"), F.lit(0.0)))
+    return out.drop(bkt) if bkt else out
 
 
 def number_ledger_rows(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """``position``: row number within the account by (ts, coin, leg_rank, seq), from 1."""
-    bucketed = hot_key_buckets(ledger, ["account_id"], "ts", "_pbkt", rows_per_bucket=rows_per_bucket)
+    bucketed, bkt = hot_key_buckets(ledger, ["account_id"], "ts", "_pbkt", rows_per_bucket=rows_per_bucket)
     numbered = running_sums(
-        bucketed, ["account_id"], ["ts", "coin", "leg_rank", "seq"], {"position": F.lit(1)}, "_pbkt"
+        bucketed, ["account_id"], ["ts", "coin", "leg_rank", "seq"], {"position": F.lit(1)}, bkt
     )
-    return numbered.withColumn("position", F.col("position").cast("long")).drop("_pbkt")
+    out = numbered.withColumn("position", F.col("position").cast("long"))
+    return out.drop(bkt) if bkt else out

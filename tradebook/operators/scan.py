@@ -4,11 +4,11 @@ A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one
 Here a hot key's rows are cut into time buckets, each bucket is scanned locally, and the
 totals of earlier buckets are carried in:
 
-1. ``hot_key_buckets`` counts rows per key (a partially aggregated group-by), picks the
+1. ``find_hot_keys`` counts rows per key (a partially aggregated group-by), picks the
    keys above ``rows_per_bucket`` (at most ``max_hot_keys`` of them, the largest) and
    cuts their time span into at most ``max_buckets`` equal slices. Other keys get
    bucket 0. The bucket is monotone in time, so it respects any order that starts
-   with the timestamp.
+   with the timestamp. When no key is hot the scans are plain windows.
 2. ``running_sums`` / ``running_last`` run the window per (key, bucket), aggregate each
    bucket once, scan the bucket totals per key (a few rows per key) and join the
    carried-in totals back. Only hot keys have more than one bucket, so the carry table
@@ -32,16 +32,20 @@ DEFAULT_MAX_HOT_KEYS = 1024
 DEFAULT_MAX_BUCKETS = 1024
 
 
-def hot_key_buckets(
+def find_hot_keys(
     df: DataFrame,
     keys: Sequence[str],
     ts_col: str,
-    bucket_col: str = "_bkt",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
-) -> DataFrame:
-    """Add ``bucket_col``: 0 for ordinary keys, a time slice index for hot keys."""
+) -> DataFrame | None:
+    """The keys holding more than ``rows_per_bucket`` rows (at most ``max_hot_keys``,
+    the largest), with their slice count and time span; None when there are none.
+
+    Runs one partially aggregated job whose result is at most ``max_hot_keys`` rows,
+    so the plan can fall back to a plain window when nothing is hot.
+    """
     sec = epoch_seconds(ts_col)
     stats = (
         df.groupBy(*keys)
@@ -56,8 +60,17 @@ def hot_key_buckets(
             "_hk_hi",
         )
     )
-    # At most max_hot_keys rows by construction.
-    joined = df.join(F.broadcast(stats), list(keys), "left")
+    rows = stats.collect()
+    if not rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, stats.schema)
+
+
+def assign_buckets(df: DataFrame, keys: Sequence[str], ts_col: str, hot: DataFrame, bucket_col: str = "_bkt") -> DataFrame:
+    """Add ``bucket_col``: a time slice index for hot keys, 0 for all other keys."""
+    sec = epoch_seconds(ts_col)
+    # ``hot`` holds at most max_hot_keys rows by construction.
+    joined = df.join(F.broadcast(hot), list(keys), "left")
     slice_index = F.floor(
         (sec - F.col("_hk_lo")) * F.col("_hk_nb") / (F.col("_hk_hi") - F.col("_hk_lo") + F.lit(1))
     )
@@ -66,6 +79,22 @@ def hot_key_buckets(
     )
 
 
+def hot_key_buckets(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts_col: str,
+    bucket_col: str = "_bkt",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    max_buckets: int = DEFAULT_MAX_BUCKETS,
+) -> tuple[DataFrame, str | None]:
+    """(df, bucket column or None): buckets are added only when some key is hot."""
+    hot = find_hot_keys(df, keys, ts_col, rows_per_bucket, max_hot_keys, max_buckets)
+    if hot is None:
+        return df, None
+    return assign_buckets(df, keys, ts_col, hot, bucket_col), bucket_col
+
+
 def _carry_window(keys: Sequence[str], bucket_col: str):
     return Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -75,15 +104,19 @@ def running_sums(
     keys: Sequence[str],
     order: Sequence[str | Column],
     values: dict[str, Column],
-    bucket_col: str = "_bkt",
+    bucket_col: str | None = "_bkt",
 ) -> DataFrame:
     """Add one column per ``values`` entry: its SQL ``SUM`` over all rows of the key up to
     and including the current row in ``order`` (null while no non-null value was seen).
 
-    ``df`` must carry ``bucket_col`` (see ``hot_key_buckets``); keys must not be null.
+    ``df`` must carry ``bucket_col`` (see ``hot_key_buckets``); with ``bucket_col=None``
+    it is a plain running window. Keys must not be null.
     """
     keys = list(keys)
     names = list(values)
+    if bucket_col is None:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({n: F.sum(e).over(w) for n, e in values.items()})
     d = df.withColumns({f"_v_{n}": e for n, e in values.items()})
     w_local = Window.partitionBy(*keys, bucket_col).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -129,15 +162,18 @@ def running_last(
     keys: Sequence[str],
     order: Sequence[str],
     cols: Sequence[str],
-    bucket_col: str = "_bkt",
+    bucket_col: str | None = "_bkt",
 ) -> DataFrame:
     """Replace each of ``cols`` by its last non-null value up to and including the current
     row of the key in ``order`` (forward fill). Used for as-of lookups and carried state.
 
-    ``order`` must be column names; ``df`` must carry ``bucket_col``.
+    ``order`` must be column names; ``df`` must carry ``bucket_col`` unless it is None.
     """
     keys = list(keys)
     cols = list(cols)
+    if bucket_col is None:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
     w_local = Window.partitionBy(*keys, bucket_col).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

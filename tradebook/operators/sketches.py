@@ -9,30 +9,32 @@ never above its true count and at most ``N / (k + 1)`` below it.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _trim(counts: Counter, k: int) -> Counter:
-    if len(counts) <= k:
-        return counts
-    d = sorted(counts.values(), reverse=True)[k]
-    return Counter({key: c - d for key, c in counts.items() if c - d > 0})
+def _summaries(col: str, k: int):
+    """Per-partition summary function. Self-contained so it ships to Python workers by
+    value, without the package installed there."""
 
+    def run(batches):
+        from collections import Counter
 
-def _summaries(col: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
+        import pandas as pd
+
+        def trim(counts):
+            if len(counts) <= k:
+                return counts
+            d = sorted(counts.values(), reverse=True)[k]
+            return Counter({key: c - d for key, c in counts.items() if c - d > 0})
+
+        counts = Counter()
         rows = 0
         for batch in batches:
             values = batch[col]
             rows += len(values)
             counts.update(values.dropna().value_counts().to_dict())
-            counts = _trim(counts, k)
+            counts = trim(counts)
         keys = list(counts.keys())
         yield pd.DataFrame(
             {

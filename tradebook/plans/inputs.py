@@ -20,6 +20,7 @@ from tradebook.sources.manual import ingest_manual_trades
 from tradebook.sources.orders import current_orders, exclude_coins, executed_orders
 from tradebook.sources.rates import ingest_rate_file
 from tradebook.sources.responses import parse_historical_rates, parse_spot_quotes, parse_ticker_snapshots
+from tradebook.session import materialize
 from tradebook.sources.tables import read_raw
 
 
@@ -120,7 +121,9 @@ class Inputs:
 
     @cached_property
     def legs(self) -> DataFrame:
-        return build_legs(self.report_trades, self.rates)
+        """Valued legs, written once to the shared folder: the ledger, its hot-key check
+        and the summaries all read them."""
+        return materialize(self.spark, build_legs(self.report_trades, self.rates), "legs")
 
     @cached_property
     def ledger(self) -> DataFrame:

@@ -151,4 +151,30 @@ summary AS (
     100 * (market_value - cost_basis) / nullif(cost_basis, 0) AS unrealized_pct,
     row_number() OVER (PARTITION BY account_id ORDER BY market_value DESC NULLS LAST, coin) AS rank
   FROM (SELECT *, held_qty * last_price AS market_value, held_qty * avg_buy_price AS cost_basis FROM summary_valued)
+),
+spot AS (
+  SELECT response_id, fetched_at, json_extract_string(body, '$.symbol') AS symbol,
+    CASE WHEN regexp_full_match(json_extract_string(body, '$.price'), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+      THEN try_cast(json_extract_string(body, '$.price') AS DOUBLE) END AS price
+  FROM api_responses
+  WHERE endpoint = '/api/v3/ticker/price' AND http_status = 200 AND body IS NOT NULL AND json_valid(body)
+    AND json_type(body) = 'OBJECT' AND json_extract_string(body, '$.symbol') IS NOT NULL
+    AND json_extract_string(body, '$.price') IS NOT NULL
+),
+deposits AS (
+  SELECT deposit_id, account_id,
+    CASE WHEN regexp_full_match(date_utc, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+      THEN try_cast(date_utc AS TIMESTAMP) END AS ts,
+    amount AS eur_amount,
+    amount * (SELECT price FROM spot WHERE symbol = 'EURUSDT' ORDER BY fetched_at DESC, response_id DESC LIMIT 1) AS usdt_amount
+  FROM (SELECT DISTINCT * FROM deposit_history)
+),
+executed AS (
+  SELECT * FROM current_orders
+  WHERE ts IS NOT NULL AND status = 'Filled' AND (filled IS NULL OR filled <> 0)
+),
+cross_keys AS (
+  SELECT DISTINCT ts, quote FROM executed
+  WHERE (coin IS NULL OR coin <> 'EUR') AND quote IS NOT NULL AND quote NOT IN ('USD', 'USDT')
 )
+

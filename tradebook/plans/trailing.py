@@ -68,9 +68,10 @@ def trailing_ledger_rows(legs: DataFrame, days: int = 360, rows_per_bucket: int
         F.when(buy, F.lit(0)).otherwise(F.lit(1)).alias("_side_o"),
     )
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    bucketed = hot_key_buckets(sided, ["account_id", "coin"], "ts", "_tbkt", **kwargs)
+    bucketed, bkt = hot_key_buckets(sided, ["account_id", "coin"], "ts", "_tbkt", **kwargs)
     order = ["ts", "_side_o", "leg_rank", "seq"]
-    return running_last(bucketed, ["account_id", "coin"], order, list(FILLED_COLS), "_tbkt").drop("_tbkt")
+    filled = running_last(bucketed, ["account_id", "coin"], order, list(FILLED_COLS), bkt)
+    return filled.drop(bkt) if bkt else filled
 
 
 def trailing_ledger(spark: SparkSession, root: str, days: int = 360) -> DataFrame:

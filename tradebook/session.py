@@ -67,3 +67,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under the shared folder and
+    read it back.
+
+    Cuts the lineage of a result that several branches of a job reuse: the branches
+    read compact columnar files (with column pruning) instead of recomputing the
+    upstream, and a lost executor only costs a re-read.
+    """
+    path = run_dir(spark, f"stage/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
