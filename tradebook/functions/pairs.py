@@ -24,11 +24,12 @@ def split_pair(col: Column | str, quotes=DEFAULT_QUOTES) -> tuple[Column, Column
     (null, null), and a symbol equal to a quote gives ('', quote).
     """
     c = F.col(col) if isinstance(col, str) else col
-    pattern = _pattern(quotes)
-    matched = c.rlike(pattern)
-    coin = F.when(matched, F.regexp_extract(c, pattern, 1))
-    quote = F.when(matched, F.regexp_extract(c, pattern, 2))
-    return coin, quote
+    # One regex evaluation: the matched quote ('' when nothing matches), and the coin
+    # is the rest of the symbol.
+    quote = F.regexp_extract(c, _pattern(quotes), 2)
+    matched = quote != ""
+    coin = F.when(matched, c.substr(F.lit(1), F.length(c) - F.length(quote)))
+    return coin, F.when(matched, quote)
 
 
 def pair_coin(col: Column | str, quotes=DEFAULT_QUOTES) -> Column:

@@ -62,14 +62,16 @@ def split_by_side(legs: DataFrame) -> DataFrame:
     )
 
 
-def running_ledger(legs: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def running_ledger(
+    legs: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, row_bound: int | None = None
+) -> DataFrame:
     """Ledger rows with running counts, totals, average prices, position and realized gain.
 
     Keeps ``leg_rank`` so later jobs can reuse the ledger order. ``position`` is added
     separately by ``number_ledger_rows``.
     """
     sided = split_by_side(legs)
-    bucketed, bkt = hot_key_buckets(sided, KEY, "ts", "_bkt", rows_per_bucket=rows_per_bucket)
+    bucketed, bkt = hot_key_buckets(sided, KEY, "ts", "_bkt", rows_per_bucket=rows_per_bucket, row_bound=row_bound)
     stage1 = running_sums(
         bucketed,
         KEY,
@@ -105,9 +107,13 @@ def running_ledger(legs: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCK
     return out.drop(bkt) if bkt else out
 
 
-def number_ledger_rows(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def number_ledger_rows(
+    ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, row_bound: int | None = None
+) -> DataFrame:
     """``position``: row number within the account by (ts, coin, leg_rank, seq), from 1."""
-    bucketed, bkt = hot_key_buckets(ledger, ["account_id"], "ts", "_pbkt", rows_per_bucket=rows_per_bucket)
+    bucketed, bkt = hot_key_buckets(
+        ledger, ["account_id"], "ts", "_pbkt", rows_per_bucket=rows_per_bucket, row_bound=row_bound
+    )
     numbered = running_sums(
         bucketed, ["account_id"], ["ts", "coin", "leg_rank", "seq"], {"position": F.lit(1)}, bkt
     )

@@ -1,11 +1,18 @@
-"""Trailing time windows: per key, aggregates over rows in ``(t - duration, t]`` that come
-at or before the current row.
-
-Spark's RANGE frame includes the left edge and every row sharing the current
-timestamp, so the window is assembled from two frames: a RANGE frame over strictly
-earlier times inside the duration, and a ROWS frame over the rows with the same
-timestamp up to the current one. The second frame's partitioning (key, ts) is a
-refinement of the first's, so both run after one shuffle.
+"""Trailing time windows without sliding frames.
+
+For a row at time ``t`` on calendar day ``d`` the window holds the rows of the same key
+that come at or before it and have ``ts > t - days``. It splits exactly into
+
+* C, rows of day ``d`` up to the current row: a running aggregate per (key, day);
+* M, all rows of days ``d - days + 1 .. d - 1``: a per-day table, windowed over at
+  most ``days`` day rows per key;
+* L, rows of day ``d - days`` later than ``t - days``: the suffix aggregate of that
+  day starting at its first row after ``t - days``, found by a strict as-of lookup.
+
+Spark's sliding RANGE frame re-aggregates its whole frame for every row (quadratic in
+the trades per window); here every part is a running scan, a small per-day window or
+an as-of scan, so the work grows as n log n and a dominant key is split into time
+buckets by the as-of scan.
 """
 
 from __future__ import annotations
@@ -15,51 +22,145 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradebook.functions import epoch_micros
+from tradebook.functions import epoch_micros, epoch_seconds
+from tradebook.operators.scan import DEFAULT_ROWS_PER_BUCKET, hot_key_buckets, running_last
 
 MICROS_PER_DAY = 86_400_000_000
 
+_KINDS = ("sum", "count", "min", "max")
+
+
+def _partials(kind: str, x: Column, w=None):
+    """Mergeable partial aggregates of one kind: sum carries (sum, count)."""
+    def over(agg):
+        return agg.over(w) if w is not None else agg
+
+    if kind == "sum":
+        return [over(F.sum(x)), over(F.count(x))]
+    if kind == "count":
+        return [over(F.count(x))]
+    if kind == "min":
+        return [over(F.min(x))]
+    return [over(F.max(x))]
+
+
+def _suffixes(kind: str) -> list[str]:
+    return ["s", "n"] if kind == "sum" else ["v"]
+
 
 def trailing_aggregates(
     df: DataFrame,
     keys: Sequence[str],
     ts_col: str,
     tie_order: Sequence[str],
-    duration_micros: int,
+    days: int,
     aggs: dict[str, tuple[str, Column]],
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    row_bound: int | None = None,
 ) -> DataFrame:
-    """Add one column per ``aggs`` entry ``name -> (kind, expr)``; kind is one of
-    ``sum``, ``min``, ``max``, ``count``. Nulls are skipped; sum, min and max are null
-    when the window has no non-null value."""
+    """Add one column per ``aggs`` entry ``name -> (kind, expr)``, kind one of sum, count,
+    min, max, aggregated over the trailing ``days`` window ending at the current row
+    (rows at the same time count when they come earlier in ``tie_order``). Nulls are
+    skipped; sum, min and max are null when no value is present."""
+    if days < 1:
+        raise ValueError("days must be at least 1")
+    for kind, _ in aggs.values():
+        if kind not in _KINDS:
+            raise ValueError(f"unknown aggregate {kind!r}")
     keys = list(keys)
-    d = df.withColumn("_rt_e", epoch_micros(ts_col))
-    before = Window.partitionBy(*keys).orderBy("_rt_e").rangeBetween(-(duration_micros - 1), -1)
-    same = Window.partitionBy(*keys, ts_col).orderBy(*tie_order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = {}
-    tmp = []
-    for name, (kind, expr) in aggs.items():
+    names = list(aggs)
+    base = df.withColumn("_day", F.floor(epoch_seconds(ts_col) / F.lit(86400)).cast("long")).withColumns(
+        {f"_x_{n}": e for n, (_, e) in aggs.items()}
+    )
+    asc = [F.col(ts_col).asc(), *[F.col(c).asc() for c in tie_order]]
+    desc = [F.col(ts_col).desc(), *[F.col(c).desc() for c in tie_order]]
+    w_cur = Window.partitionBy(*keys, "_day").orderBy(*asc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_suf = Window.partitionBy(*keys, "_day").orderBy(*desc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    cols = {}
+    for n in names:
+        kind = aggs[n][0]
+        for sfx, c in zip(_suffixes(kind), _partials(kind, F.col(f"_x_{n}"), w_cur)):
+            cols[f"_c{sfx}_{n}"] = c
+        for sfx, c in zip(_suffixes(kind), _partials(kind, F.col(f"_x_{n}"), w_suf)):
+            cols[f"_s{sfx}_{n}"] = c
+    scanned = base.withColumns(cols)
+
+    # M: per-day partials, then a frame over the previous days - 1 day rows of the key.
+    day_aggs = []
+    for n in names:
+        kind = aggs[n][0]
+        for sfx, c in zip(_suffixes(kind), _partials(kind, F.col(f"_x_{n}"))):
+            day_aggs.append(c.alias(f"_d{sfx}_{n}"))
+    per_day = base.groupBy(*keys, "_day").agg(*day_aggs)
+    w_mid = Window.partitionBy(*keys).orderBy("_day").rangeBetween(-(days - 1), -1)
+    mid_cols = []
+    for n in names:
+        kind = aggs[n][0]
         if kind == "sum":
-            a, b = F.sum(expr).over(before), F.sum(expr).over(same)
-            ca, cb = F.count(expr).over(before), F.count(expr).over(same)
-            out[f"_a_{name}"], out[f"_b_{name}"], out[f"_ca_{name}"], out[f"_cb_{name}"] = a, b, ca, cb
-            tmp += [f"_a_{name}", f"_b_{name}", f"_ca_{name}", f"_cb_{name}"]
-        elif kind in ("min", "max", "count"):
-            fn = {"min": F.min, "max": F.max, "count": F.count}[kind]
-            out[f"_a_{name}"], out[f"_b_{name}"] = fn(expr).over(before), fn(expr).over(same)
-            tmp += [f"_a_{name}", f"_b_{name}"]
+            mid_cols += [F.sum(f"_ds_{n}").over(w_mid).alias(f"_ms_{n}"), F.sum(f"_dn_{n}").over(w_mid).alias(f"_mn_{n}")]
+        elif kind == "count":
+            mid_cols.append(F.sum(f"_dv_{n}").over(w_mid).alias(f"_mv_{n}"))
+        elif kind == "min":
+            mid_cols.append(F.min(f"_dv_{n}").over(w_mid).alias(f"_mv_{n}"))
         else:
-            raise ValueError(f"unknown aggregate {kind!r}")
-    d = d.withColumns(out)
+            mid_cols.append(F.max(f"_dv_{n}").over(w_mid).alias(f"_mv_{n}"))
+    middle = per_day.select(*keys, "_day", *mid_cols)
+    with_mid = scanned.join(middle, [*keys, "_day"], "left")
+
+    # L: first row after t - days (strictly), via an as-of scan in descending time.
+    micros = epoch_micros(ts_col)
+    suffix_fields = [F.col("_day").alias("day")] + [
+        F.col(f"_s{sfx}_{n}").alias(f"{sfx}_{n}") for n in names for sfx in _suffixes(aggs[n][0])
+    ]
+    tie = F.struct(*[(-F.col(c)).alias(c) for c in tie_order])
+    facts = with_mid.select(
+        *keys,
+        (-micros).alias("_o"),
+        F.lit(0).alias("_kind"),
+        tie.alias("_tie"),
+        F.struct(*suffix_fields).alias("_cand"),
+    )
+    payload = [c for c in with_mid.columns if not c.startswith("_s")]
+    probes = with_mid.select(
+        *keys,
+        (-(micros - F.lit(days * MICROS_PER_DAY)) - F.lit(1)).alias("_o"),
+        F.lit(1).alias("_kind"),
+        F.struct(*payload).alias("_p"),
+    )
+    facts = facts.withColumn("_p", F.lit(None).cast(probes.schema["_p"].dataType))
+    probes = probes.withColumn("_tie", F.lit(None).cast(facts.schema["_tie"].dataType)).withColumn(
+        "_cand", F.lit(None).cast(facts.schema["_cand"].dataType)
+    )
+    stream = facts.unionByName(probes)
+    bound = None if row_bound is None else 2 * row_bound
+    bucketed, bkt = hot_key_buckets(
+        stream, keys, ts_col, "_lbkt", rows_per_bucket=rows_per_bucket, row_bound=bound, value=F.col("_o")
+    )
+    carried = running_last(bucketed, keys, ["_o", "_kind", "_tie"], ["_cand"], bkt)
+    answered = carried.filter(F.col("_kind") == 1).select("_p.*", "_cand")
+    left_ok = F.col("_cand.day") == F.col("_day") - F.lit(days)
+
     final = {}
-    for name, (kind, _) in aggs.items():
-        a, b = F.col(f"_a_{name}"), F.col(f"_b_{name}")
+    for n in names:
+        kind = aggs[n][0]
         if kind == "sum":
-            seen = F.col(f"_ca_{name}") + F.col(f"_cb_{name}")
-            final[name] = F.when(seen > 0, F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)))
-        elif kind == "min":
-            final[name] = F.least(a, b)
-        elif kind == "max":
-            final[name] = F.greatest(a, b)
+            lsum = F.when(left_ok, F.col(f"_cand.s_{n}"))
+            lcnt = F.when(left_ok, F.col(f"_cand.n_{n}"))
+            seen = F.col(f"_cn_{n}") + F.coalesce(F.col(f"_mn_{n}"), F.lit(0)) + F.coalesce(lcnt, F.lit(0))
+            total = (
+                F.coalesce(F.col(f"_cs_{n}"), F.lit(0.0))
+                + F.coalesce(F.col(f"_ms_{n}"), F.lit(0.0))
+                + F.coalesce(lsum, F.lit(0.0))
+            )
+            final[n] = F.when(seen > 0, total)
+        elif kind == "count":
+            final[n] = (
+                F.col(f"_cv_{n}") + F.coalesce(F.col(f"_mv_{n}"), F.lit(0)) + F.coalesce(F.when(left_ok, F.col(f"_cand.v_{n}")), F.lit(0))
+            )
         else:
-            final[name] = a + b
-    return d.withColumns(final).drop("_rt_e", *tmp)
+            fn = F.least if kind == "min" else F.greatest
+            final[n] = fn(F.col(f"_cv_{n}"), F.col(f"_mv_{n}"), F.when(left_ok, F.col(f"_cand.v_{n}")))
+    out = answered.withColumns(final)
+    drop = [c for c in out.columns if c.startswith(("_c", "_m", "_x_", "_cand")) and c not in final] + ["_day"]
+    return out.drop(*drop)

@@ -39,14 +39,16 @@ def find_hot_keys(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
+    value: Column | None = None,
 ) -> DataFrame | None:
     """The keys holding more than ``rows_per_bucket`` rows (at most ``max_hot_keys``,
     the largest), with their slice count and time span; None when there are none.
 
     Runs one partially aggregated job whose result is at most ``max_hot_keys`` rows,
-    so the plan can fall back to a plain window when nothing is hot.
+    so the plan can fall back to a plain window when nothing is hot. ``value``, a
+    numeric column increasing with the scan order, replaces the timestamp's seconds.
     """
-    sec = epoch_seconds(ts_col)
+    sec = epoch_seconds(ts_col) if value is None else value
     stats = (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_hk_n"), F.min(sec).alias("_hk_lo"), F.max(sec).alias("_hk_hi"))
@@ -66,9 +68,16 @@ def find_hot_keys(
     return df.sparkSession.createDataFrame(rows, stats.schema)
 
 
-def assign_buckets(df: DataFrame, keys: Sequence[str], ts_col: str, hot: DataFrame, bucket_col: str = "_bkt") -> DataFrame:
+def assign_buckets(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts_col: str,
+    hot: DataFrame,
+    bucket_col: str = "_bkt",
+    value: Column | None = None,
+) -> DataFrame:
     """Add ``bucket_col``: a time slice index for hot keys, 0 for all other keys."""
-    sec = epoch_seconds(ts_col)
+    sec = epoch_seconds(ts_col) if value is None else value
     # ``hot`` holds at most max_hot_keys rows by construction.
     joined = df.join(F.broadcast(hot), list(keys), "left")
     slice_index = F.floor(
@@ -87,12 +96,20 @@ def hot_key_buckets(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
+    row_bound: int | None = None,
+    value: Column | None = None,
 ) -> tuple[DataFrame, str | None]:
-    """(df, bucket column or None): buckets are added only when some key is hot."""
-    hot = find_hot_keys(df, keys, ts_col, rows_per_bucket, max_hot_keys, max_buckets)
+    """(df, bucket column or None): buckets are added only when some key is hot.
+
+    ``row_bound``, a proven upper bound on the rows of ``df`` (for example from file
+    metadata), skips the check when no key could exceed ``rows_per_bucket``.
+    """
+    if row_bound is not None and row_bound <= rows_per_bucket:
+        return df, None
+    hot = find_hot_keys(df, keys, ts_col, rows_per_bucket, max_hot_keys, max_buckets, value)
     if hot is None:
         return df, None
-    return assign_buckets(df, keys, ts_col, hot, bucket_col), bucket_col
+    return assign_buckets(df, keys, ts_col, hot, bucket_col, value), bucket_col
 
 
 def _carry_window(keys: Sequence[str], bucket_col: str):

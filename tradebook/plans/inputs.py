@@ -55,6 +55,21 @@ class Inputs:
             df = df.join(self.accounts.select("account_id").distinct(), "account_id", "left_semi")
         return df
 
+    # Size bounds -----------------------------------------------------------------
+    @cached_property
+    def trade_row_bound(self) -> int:
+        """Upper bound on trade rows: export plus manual rows, counted from Parquet
+        metadata without reading column data."""
+        return self.raw("order_history").count() + self.raw("manual_trades").count()
+
+    @cached_property
+    def leg_row_bound(self) -> int:
+        """Each trade gives at most two legs."""
+        return 2 * self.trade_row_bound
+
+    def can_have_hot_keys(self) -> bool:
+        return self.leg_row_bound > self.rows_per_bucket
+
     # Orders -------------------------------------------------------------------
     @cached_property
     def orders(self) -> DataFrame:
@@ -121,18 +136,19 @@ class Inputs:
 
     @cached_property
     def legs(self) -> DataFrame:
-        """Valued legs, written once to the shared folder: the ledger, its hot-key check
-        and the summaries all read them."""
+        """Valued legs, written once to the shared folder. Most jobs read them in several
+        branches (hot-key checks, running scans, per-day tables, as-of streams), which
+        then scan compact files instead of recomputing the order versions and rates."""
         return materialize(self.spark, build_legs(self.report_trades, self.rates), "legs")
 
     @cached_property
     def ledger(self) -> DataFrame:
         """Running ledger with ``leg_rank`` kept (no ``position``)."""
-        return running_ledger(self.legs, self.rows_per_bucket)
+        return running_ledger(self.legs, self.rows_per_bucket, self.leg_row_bound)
 
     @cached_property
     def numbered_ledger(self) -> DataFrame:
-        return number_ledger_rows(self.ledger, self.rows_per_bucket)
+        return number_ledger_rows(self.ledger, self.rows_per_bucket, self.leg_row_bound)
 
     def cross_quoted_keys(self) -> DataFrame:
         """Distinct (ts, quote) of executed non-EUR current orders quoted in neither USD nor USDT."""

@@ -18,9 +18,15 @@ def chain_sql() -> str:
 
 
 def reference_sql(name: str) -> str:
-    """Full DuckDB query for job ``name``: the shared steps plus its final SELECT."""
-    final = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
-    return f"WITH {chain_sql()}\n{final}"
+    """Full DuckDB query for job ``name``: the shared steps plus its final SELECT.
+
+    A file may define more common table expressions before a ``-- final`` line.
+    """
+    text = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
+    if "-- final" in text:
+        extra, final = text.split("-- final", 1)
+        return f"WITH {chain_sql()},\n{extra.strip().rstrip(',')}\n{final.strip()}"
+    return f"WITH {chain_sql()}\n{text}"
 
 
 def available() -> list[str]:

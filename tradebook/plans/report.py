@@ -17,7 +17,7 @@ from tradebook.operators.summary import (
     rank_within_account,
 )
 from tradebook.plans.inputs import Inputs
-from tradebook.session import run_dir
+from tradebook.session import materialize, run_dir
 from tradebook.sinks.files import publish_report_tables, write_table
 from tradebook.sources.orders import exclude_coins, executed_orders
 from tradebook.sources.responses import latest_snapshot
@@ -65,8 +65,8 @@ def interim_ledger(inputs: Inputs) -> DataFrame:
     sell-only synthetic legs, OST and ONT dropped after the legs exist."""
     trades = exclude_coins(executed_orders(inputs.orders, "nonzero")).select(*TRADE_COLS)
     legs = build_legs(trades, inputs.rates, synthetic_side="sell")
-    legs = legs.filter(~F.col("coin").isin("OST", "ONT"))
-    return running_ledger(legs, inputs.rows_per_bucket)
+    legs = materialize(inputs.spark, legs.filter(~F.col("coin").isin("OST", "ONT")), "interim_legs")
+    return running_ledger(legs, inputs.rows_per_bucket, inputs.leg_row_bound)
 
 
 def interim_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebook.operators.legs import TRADE_COLS, build_legs
-from tradebook.operators.rolling import MICROS_PER_DAY, trailing_aggregates
+from tradebook.operators.rolling import trailing_aggregates
 from tradebook.operators.scan import hot_key_buckets, running_last
 from tradebook.operators.summary import attach_quotes
 from tradebook.plans.inputs import Inputs
+from tradebook.session import materialize
 from tradebook.sources.orders import exclude_coins, executed_orders
 from tradebook.sources.responses import latest_snapshot
 
@@ -31,9 +32,10 @@ def trailing_legs(inputs: Inputs) -> DataFrame:
     token rules, unpriced SELL legs for the quote asset; leg classes ordered
     USD-quoted, synthetic, cross-quoted at equal times."""
     trades = exclude_coins(executed_orders(inputs.orders, "nonzero")).select(*TRADE_COLS)
-    return build_legs(
+    legs = build_legs(
         trades, inputs.rates, synthetic_side="sell", price_synthetic=False, rank_real_cross=2, rank_synthetic=1
     )
+    return materialize(inputs.spark, legs, "trailing_legs")
 
 
 def trailing_ledger_rows(legs: DataFrame, days: int = 360, rows_per_bucket: int | None = None) -> DataFrame:
@@ -43,7 +45,7 @@ def trailing_ledger_rows(legs: DataFrame, days: int = 360, rows_per_bucket: int
         ["account_id", "coin", "side"],
         "ts",
         ["leg_rank", "seq"],
-        days * MICROS_PER_DAY,
+        days,
         {
             "_amt": ("sum", F.col("usd_amount")),
             "_qty": ("sum", F.col("qty")),
@@ -113,7 +115,7 @@ def rolling_usd_volume_360d(spark: SparkSession, root: str, days: int = 360) ->
         ["account_id", "coin"],
         "ts",
         ["leg_rank", "seq"],
-        days * MICROS_PER_DAY,
+        days,
         {
             "usd_amount_roll_sum": ("sum", F.col("usd_amount")),
             "usd_amount_roll_min": ("min", F.col("usd_amount")),

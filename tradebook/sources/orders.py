@@ -116,8 +116,16 @@ def latest_versions(typed: DataFrame) -> DataFrame:
 
 
 def current_orders_with_version(raw: DataFrame) -> DataFrame:
-    """Current orders, keeping ``row_number`` so the table can absorb later exports."""
-    return latest_versions(type_order_rows(raw)).select(*CURRENT_COLS, "row_number")
+    """Current orders, keeping ``row_number`` so the table can absorb later exports.
+
+    Repeats are few, so a map-side partial aggregate would not shrink the data: the raw
+    rows are hash-partitioned by order id first (the one shuffle the merge needs), and
+    parsing and the version pick then run in parallel after it, with no second
+    exchange. Only the kept columns enter the version aggregate.
+    """
+    spread = raw.repartition("order_id")
+    typed = type_order_rows(spread).select(*CURRENT_COLS, "row_number")
+    return latest_versions(typed).select(*CURRENT_COLS, "row_number")
 
 
 def current_orders(raw: DataFrame) -> DataFrame:
