@@ -1,4 +1,7 @@
-"""Operators on small inputs built here, including odd rows (ties, nulls, gaps)."""
+"""Operators on small inputs built here, including odd rows (ties, nulls, gaps).
+
+All trades, rates and prices in this module are made up for the test.
+"""
 
 import random
 from datetime import datetime, timedelta

@@ -32,10 +32,11 @@ def resolve_formats(name: str, formats) -> tuple[str, list[str]]:
     return base, list(dict.fromkeys(lowered))
 
 
-def write_table(df: DataFrame, out_dir: str, name: str, formats=("parquet",), mode: str = "overwrite") -> dict[str, str]:
+def write_table(df: DataFrame, out_dir: str, name: str, formats=("parquet",), mode: str = "errorifexists") -> dict[str, str]:
     """Write ``df`` once per format under ``out_dir``; returns format -> path.
 
-    csv and txt are ';'-separated text with a header line.
+    csv and txt are ';'-separated text with a header line. An existing output is an
+    error unless ``mode`` says otherwise.
     """
     base, fmts = resolve_formats(name, formats)
     paths = {}

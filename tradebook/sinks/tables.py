@@ -14,7 +14,7 @@ def land(spark: SparkSession, job: str, tables: dict[str, DataFrame], out_dir: s
     paths = {}
     for name, df in tables.items():
         path = f"{target}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths
 
