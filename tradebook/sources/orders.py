@@ -9,7 +9,7 @@ grouping, or merging one twice, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.functions import parse_decimal, parse_ts, split_pair
@@ -107,12 +107,14 @@ def ingest_order_exports(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_versions(typed: DataFrame) -> DataFrame:
     """Per order id, the typed row with the greatest (exported_at, source_file, row_number).
 
-    A hash aggregate with map-side partial aggregation: each task keeps one candidate
-    per order before the shuffle, so repeats never cross the network twice.
+    A row number over each order's rows: after a shuffle on the order id (as in
+    ``current_orders_with_version``) it needs no further exchange, and every partition
+    holds only a handful of rows per order.
     """
-    payload = [c for c in typed.columns if c != "seq"]
-    best = F.max_by(F.struct(*payload), F.struct(*VERSION_COLS)).alias("v")
-    return typed.groupBy("seq").agg(best).select("seq", "v.*")
+    w = Window.partitionBy("seq").orderBy(*[F.col(c).desc() for c in VERSION_COLS])
+    return typed.withColumn("_version_rank", F.row_number().over(w)).filter(F.col("_version_rank") == 1).drop(
+        "_version_rank"
+    )
 
 
 def current_orders_with_version(raw: DataFrame) -> DataFrame:
