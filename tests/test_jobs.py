@@ -242,3 +242,42 @@ def test_publish_same_day_rerun_replaces_only_that_day(spark, sf_root, tmp_path)
     assert ledger.filter(F.col("report_date") == "20220105").count() == first["ledger"]
     assert ledger.filter(F.col("report_date") == "20220106").count() == first["ledger"]
     assert first["summary"] == report.portfolio_summary(spark, sf_root).count()
+
+
+def test_streams_over_split_arrivals_with_restart(spark, sf_root, tmp_path):
+    """Export rows split into files that land in shuffled order, one file per batch,
+    with a stop after half of them; the result equals the batch merge."""
+    import shutil
+
+    import duckdb
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("manual_trades", "token_rules", "usd_rates"):
+        shutil.copy(f"{sf_root}/{name}.parquet", landing / f"{name}.parquet")
+    con = duckdb.connect()
+    parts = 4
+    order = [2, 0, 3, 1]
+    for i, part in enumerate(order):
+        con.execute(
+            f"COPY (SELECT * FROM read_parquet('{sf_root}/order_history.parquet') "
+            f"WHERE hash(source_file) % {parts} = {part}) TO '{tmp_path}/order_history_{i}.parquet' (FORMAT parquet)"
+        )
+    out = str(tmp_path / "out")
+    pos_out = str(tmp_path / "pos")
+    for i in range(2):
+        shutil.move(str(tmp_path / f"order_history_{i}.parquet"), landing / f"order_history_{i}.parquet")
+    jobs.stream_order_upserts(spark, str(landing), out, max_files_per_batch=1)
+    jobs.stream_running_positions(spark, str(landing), pos_out, max_files_per_batch=1)
+    for i in range(2, parts):
+        shutil.move(str(tmp_path / f"order_history_{i}.parquet"), landing / f"order_history_{i}.parquet")
+    merged = jobs.stream_order_upserts(spark, str(landing), out, max_files_per_batch=1)
+    assert_same(merged, ingest.upsert_order_history(spark, sf_root).toPandas(), ["seq"])
+    positions = jobs.stream_running_positions(spark, str(landing), pos_out, max_files_per_batch=1)
+    expected = report.transaction_ledger(spark, sf_root)
+    last = expected.groupBy("account_id", "coin").agg(F.max_by("held_qty", F.struct("position")).alias("held_qty"))
+    got = {(r.account_id, r.coin): r.held_qty for r in positions.collect()}
+    want = {(r.account_id, r.coin): r.held_qty for r in last.collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert (v is None and got[k] is None) or math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-9)

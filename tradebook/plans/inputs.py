@@ -59,8 +59,9 @@ class Inputs:
     @cached_property
     def trade_row_bound(self) -> int:
         """Upper bound on trade rows: export plus manual rows, counted from Parquet
-        metadata without reading column data."""
-        return self.raw("order_history").count() + self.raw("manual_trades").count()
+        metadata without reading column data (or the supplied order table's rows)."""
+        orders = self._orders if self._orders is not None else self.raw("order_history")
+        return orders.count() + self.raw("manual_trades").count()
 
     @cached_property
     def leg_row_bound(self) -> int:
