@@ -182,3 +182,24 @@ def test_window_position_within_account(spark):
     w = Window.partitionBy("account_id").orderBy("ts", "coin", "leg_rank", "seq")
     c = {r.seq: r.p for r in df.withColumn("p", F.row_number().over(w)).collect()}
     assert a == b == c
+
+
+def test_rolling_with_hot_days_matches_brute_force(spark):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(300):
+        day = rnd.choice([0, 1, 360, 361])  # dense days, some exactly one window apart
+        ts = T0 + timedelta(days=day, seconds=rnd.randrange(0, 86400))
+        rows.append((0, i, ts, None if rnd.random() < 0.1 else float(rnd.randrange(-20, 50))))
+    df = spark.createDataFrame(rows, "k long, seq long, ts timestamp_ntz, v double")
+    out = trailing_aggregates(
+        df, ["k"], "ts", ["seq"], 360,
+        {"s": ("sum", F.col("v")), "lo": ("min", F.col("v")), "hi": ("max", F.col("v"))},
+        rows_per_bucket=20,
+    )
+    got = {r.seq: (r.s, r.lo, r.hi) for r in out.collect()}
+    for k, seq, ts, _ in rows:
+        vals = [v for (_, s2, t2, v) in rows if (t2, s2) <= (ts, seq) and t2 > ts - timedelta(days=360) and v is not None]
+        g = got[seq]
+        assert (g[0] is None and not vals) or abs(g[0] - sum(vals)) < 1e-9
+        assert g[1:] == ((min(vals), max(vals)) if vals else (None, None))

@@ -3,7 +3,7 @@
 For a row at time ``t`` on calendar day ``d`` the window holds the rows of the same key
 that come at or before it and have ``ts > t - days``. It splits exactly into
 
-* C, rows of day ``d`` up to the current row: a running aggregate per (key, day);
+* C, rows of day ``d`` up to the current row: a running scan per (key, day);
 * M, all rows of days ``d - days + 1 .. d - 1``: a per-day table, windowed over at
   most ``days`` day rows per key;
 * L, rows of day ``d - days`` later than ``t - days``: the suffix aggregate of that
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.functions import epoch_micros, epoch_seconds
-from tradebook.operators.scan import DEFAULT_ROWS_PER_BUCKET, hot_key_buckets, running_last
+from tradebook.operators.scan import DEFAULT_ROWS_PER_BUCKET, hot_key_buckets, running_aggregates, running_last
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -74,17 +74,33 @@ def trailing_aggregates(
     )
     asc = [F.col(ts_col).asc(), *[F.col(c).asc() for c in tie_order]]
     desc = [F.col(ts_col).desc(), *[F.col(c).desc() for c in tie_order]]
-    w_cur = Window.partitionBy(*keys, "_day").orderBy(*asc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_suf = Window.partitionBy(*keys, "_day").orderBy(*desc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    cols = {}
-    for n in names:
-        kind = aggs[n][0]
-        for sfx, c in zip(_suffixes(kind), _partials(kind, F.col(f"_x_{n}"), w_cur)):
-            cols[f"_c{sfx}_{n}"] = c
-        for sfx, c in zip(_suffixes(kind), _partials(kind, F.col(f"_x_{n}"), w_suf)):
-            cols[f"_s{sfx}_{n}"] = c
-    scanned = base.withColumns(cols)
+    def specs(prefix: str) -> dict[str, tuple[str, Column]]:
+        out = {}
+        for n in names:
+            kind = aggs[n][0]
+            x = F.col(f"_x_{n}")
+            if kind == "sum":
+                out[f"_{prefix}s_{n}"] = ("sum", x)
+                out[f"_{prefix}n_{n}"] = ("count", x)
+            else:
+                out[f"_{prefix}v_{n}"] = (kind, x)
+        return out
+
+    # C (today so far) and the per-day suffixes, as bucketed running scans per
+    # (key, day): a key with an extreme single-day volume is still split.
+    day_keys = [*keys, "_day"]
+    sec = epoch_seconds(ts_col)
+    fwd, fbkt = hot_key_buckets(
+        base, day_keys, ts_col, "_fbkt", rows_per_bucket=rows_per_bucket, row_bound=row_bound, value=sec
+    )
+    scanned = running_aggregates(fwd, day_keys, asc, specs("c"), fbkt)
+    scanned = scanned.drop(fbkt) if fbkt else scanned
+    rev, rbkt = hot_key_buckets(
+        scanned, day_keys, ts_col, "_rbkt", rows_per_bucket=rows_per_bucket, row_bound=row_bound, value=-sec
+    )
+    scanned = running_aggregates(rev, day_keys, desc, specs("s"), rbkt)
+    scanned = scanned.drop(rbkt) if rbkt else scanned
 
     # M: per-day partials, then a frame over the previous days - 1 day rows of the key.
     day_aggs = []

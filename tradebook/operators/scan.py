@@ -214,3 +214,61 @@ def running_last(
     out = local.join(F.broadcast(carry), [*keys, bucket_col], "left")
     filled = {c: F.coalesce(F.col(f"_ll_{c}"), F.col(f"_cl_{c}")) for c in cols}
     return out.withColumns(filled).drop(*[f"_ll_{c}" for c in cols], *[f"_cl_{c}" for c in cols])
+
+
+def running_aggregates(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    specs: dict[str, tuple[str, Column]],
+    bucket_col: str | None = "_bkt",
+) -> DataFrame:
+    """Running ``sum``, ``count`` (of non-null values), ``min`` or ``max`` per key up to and
+    including the current row in ``order``; ``specs`` maps output name -> (kind, expr).
+
+    Same bucketing contract as ``running_sums``: with ``bucket_col`` the window runs per
+    (key, bucket) and the totals of earlier buckets are carried in from a bounded
+    broadcast table. ``order`` may hold descending columns when the bucket index grows
+    along that order.
+    """
+    keys = list(keys)
+    names = list(specs)
+    fns = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+    for kind, _ in specs.values():
+        if kind not in fns:
+            raise ValueError(f"unknown running aggregate {kind!r}")
+    part = keys + ([bucket_col] if bucket_col else [])
+    w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = df.withColumns({f"_ra_v_{n}": e for n, (_, e) in specs.items()})
+    local = d.withColumns({f"_ra_l_{n}": fns[k](f"_ra_v_{n}").over(w_local) for n, (k, _) in specs.items()})
+    if bucket_col is None:
+        return local.withColumns({n: F.col(f"_ra_l_{n}") for n in names}).drop(
+            *[f"_ra_v_{n}" for n in names], *[f"_ra_l_{n}" for n in names]
+        )
+    totals = d.groupBy(*keys, bucket_col).agg(
+        F.count(F.lit(1)).alias("_ra_rows"), *[fns[k](f"_ra_v_{n}").alias(f"_ra_t_{n}") for n, (k, _) in specs.items()]
+    )
+    w_carry = _carry_window(keys, bucket_col)
+    roll = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+    carry = (
+        totals.select(
+            *keys,
+            bucket_col,
+            F.sum("_ra_rows").over(w_carry).alias("_ra_c_rows"),
+            *[roll[k](f"_ra_t_{n}").over(w_carry).alias(f"_ra_c_{n}") for n, (k, _) in specs.items()],
+        )
+        .filter(F.col("_ra_c_rows").isNotNull())
+        .drop("_ra_c_rows")
+    )
+    out = local.join(F.broadcast(carry), [*keys, bucket_col], "left")
+    result = {}
+    for n, (k, _) in specs.items():
+        lo, ca = F.col(f"_ra_l_{n}"), F.col(f"_ra_c_{n}")
+        if k in ("sum", "count"):
+            result[n] = F.when(ca.isNull(), lo).when(lo.isNull(), ca).otherwise(ca + lo)
+        elif k == "min":
+            result[n] = F.least(lo, ca)
+        else:
+            result[n] = F.greatest(lo, ca)
+    drop = [c for n in names for c in (f"_ra_v_{n}", f"_ra_l_{n}", f"_ra_c_{n}")]
+    return out.withColumns(result).drop(*drop)
