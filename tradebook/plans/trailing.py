@@ -38,8 +38,14 @@ def trailing_legs(inputs: Inputs) -> DataFrame:
     return materialize(inputs.spark, legs, "trailing_legs")
 
 
-def trailing_ledger_rows(legs: DataFrame, days: int = 360, rows_per_bucket: int | None = None) -> DataFrame:
-    """Per leg, trailing same-side statistics, then every column carried forward."""
+def trailing_ledger_rows(
+    legs: DataFrame, days: int = 360, rows_per_bucket: int | None = None, row_bound: int | None = None
+) -> DataFrame:
+    """Per leg, trailing same-side statistics, then every column carried forward.
+
+    ``row_bound`` (a proven upper bound on the legs) lets the scans skip hot-key checks.
+    """
+    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     stats = trailing_aggregates(
         legs,
         ["account_id", "coin", "side"],
@@ -52,6 +58,8 @@ def trailing_ledger_rows(legs: DataFrame, days: int = 360, rows_per_bucket: int
             "_first": ("min", F.col("ts")),
             "_last": ("max", F.col("ts")),
         },
+        row_bound=row_bound,
+        **kwargs,
     )
     price = F.try_divide(F.col("_amt"), F.col("_qty"))
     buy = F.col("side") == "BUY"
@@ -69,8 +77,7 @@ def trailing_ledger_rows(legs: DataFrame, days: int = 360, rows_per_bucket: int
         F.when(sell, F.col("_last")).alias("last_sell_ts"),
         F.when(buy, F.lit(0)).otherwise(F.lit(1)).alias("_side_o"),
     )
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    bucketed, bkt = hot_key_buckets(sided, ["account_id", "coin"], "ts", "_tbkt", **kwargs)
+    bucketed, bkt = hot_key_buckets(sided, ["account_id", "coin"], "ts", "_tbkt", row_bound=row_bound, **kwargs)
     order = ["ts", "_side_o", "leg_rank", "seq"]
     filled = running_last(bucketed, ["account_id", "coin"], order, list(FILLED_COLS), bkt)
     return filled.drop(bkt) if bkt else filled
@@ -78,14 +85,14 @@ def trailing_ledger_rows(legs: DataFrame, days: int = 360, rows_per_bucket: int
 
 def trailing_ledger(spark: SparkSession, root: str, days: int = 360) -> DataFrame:
     inputs = Inputs(spark, root)
-    return trailing_ledger_rows(trailing_legs(inputs), days).select(*TRAILING_COLS)
+    return trailing_ledger_rows(trailing_legs(inputs), days, row_bound=inputs.leg_row_bound).select(*TRAILING_COLS)
 
 
 def trailing_report(spark: SparkSession, root: str, days: int = 360) -> DataFrame:
     """Last trailing row per account and coin with a listed USDT pair, with balance,
     invested amount and gross value (gross purchases times the last price)."""
     inputs = Inputs(spark, root)
-    rows = trailing_ledger_rows(trailing_legs(inputs), days)
+    rows = trailing_ledger_rows(trailing_legs(inputs), days, row_bound=inputs.leg_row_bound)
     roll_cols = [c for c in REPORT_COLS if c.startswith(("roll_", "first_", "last_")) and c != "last_price"]
     last = rows.groupBy("account_id", "coin").agg(
         F.max_by(F.struct(*roll_cols), F.struct("ts", "_side_o", "leg_rank", "seq")).alias("l")
@@ -109,7 +116,8 @@ def trailing_report(spark: SparkSession, root: str, days: int = 360) -> DataFram
 
 def rolling_usd_volume_360d(spark: SparkSession, root: str, days: int = 360) -> DataFrame:
     """Trailing sum, min and max of leg USD amounts per account and coin."""
-    legs = Inputs(spark, root).legs
+    inputs = Inputs(spark, root)
+    legs = inputs.legs
     out = trailing_aggregates(
         legs,
         ["account_id", "coin"],
@@ -121,6 +129,7 @@ def rolling_usd_volume_360d(spark: SparkSession, root: str, days: int = 360) ->
             "usd_amount_roll_min": ("min", F.col("usd_amount")),
             "usd_amount_roll_max": ("max", F.col("usd_amount")),
         },
+        row_bound=inputs.leg_row_bound,
     )
     return out.select(
         "account_id", "seq", "is_synthetic", "ts", "coin", "usd_amount_roll_sum", "usd_amount_roll_min", "usd_amount_roll_max"
