@@ -203,3 +203,15 @@ def test_rolling_with_hot_days_matches_brute_force(spark):
         g = got[seq]
         assert (g[0] is None and not vals) or abs(g[0] - sum(vals)) < 1e-9
         assert g[1:] == ((min(vals), max(vals)) if vals else (None, None))
+
+
+def test_rolling_aggregate_names_and_forward_fill_default(spark):
+    from tradebook.operators.rolling import rolling_aggregate
+    from tradebook.operators.scan import forward_fill
+
+    rows = [(1, 1, T0, None), (1, 2, T0 + timedelta(days=1), 5.0), (1, 3, T0 + timedelta(days=2), None)]
+    df = spark.createDataFrame(rows, "k long, seq long, ts timestamp_ntz, v double")
+    out = rolling_aggregate(df, ["k"], "ts", "v", "max", 360, ["seq"])
+    assert [r.v_roll_max for r in out.orderBy("seq").collect()] == [None, 5.0, 5.0]
+    filled = forward_fill(df, ["k"], ["ts", "seq"], ["v"], default=0.0, ts_col="ts")
+    assert [r.v for r in filled.orderBy("seq").collect()] == [0.0, 5.0, 5.0]

@@ -180,3 +180,18 @@ def trailing_aggregates(
     out = answered.withColumns(final)
     drop = [c for c in out.columns if c.startswith(("_c", "_m", "_x_", "_cand")) and c not in final] + ["_day"]
     return out.drop(*drop)
+
+
+def rolling_aggregate(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts_col: str,
+    col: str,
+    agg: str,
+    days: int,
+    tie_order: Sequence[str] = (),
+    **kwargs,
+) -> DataFrame:
+    """One trailing aggregate of ``col`` per key, named ``<col>_roll_<agg>``; ``agg`` is
+    sum, count, min or max."""
+    return trailing_aggregates(df, keys, ts_col, tie_order, days, {f"{col}_roll_{agg}": (agg, F.col(col))}, **kwargs)

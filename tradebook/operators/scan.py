@@ -272,3 +272,25 @@ def running_aggregates(
             result[n] = F.greatest(lo, ca)
     drop = [c for n in names for c in (f"_ra_v_{n}", f"_ra_l_{n}", f"_ra_c_{n}")]
     return out.withColumns(result).drop(*drop)
+
+
+def forward_fill(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cols: Sequence[str],
+    default=None,
+    ts_col: str | None = None,
+    row_bound: int | None = None,
+) -> DataFrame:
+    """Carry each column's last non-null value forward within each key, with an optional
+    ``default`` for leading nulls. Hot keys are split by time when ``ts_col`` is given."""
+    bkt = None
+    if ts_col is not None:
+        df, bkt = hot_key_buckets(df, keys, ts_col, "_ffbkt", row_bound=row_bound)
+    out = running_last(df, keys, order, cols, bkt)
+    if bkt:
+        out = out.drop(bkt)
+    if default is not None:
+        out = out.withColumns({c: F.coalesce(F.col(c), F.lit(default)) for c in cols})
+    return out

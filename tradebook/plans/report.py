@@ -101,7 +101,12 @@ def publish_daily_report(spark: SparkSession, root: str, report_date: str | None
         "summary": summary,
         "summary_non_dust": filter_dust(summary).select(*NON_DUST_COLS),
     }
-    return publish_report_tables(spark, tables, target, stamp)
+    order = {
+        "ledger": ["ts", "coin", "leg_rank", "seq"] if "leg_rank" in ledger.columns else ["ts", "coin", "seq"],
+        "summary": ["account_id", "rank"],
+        "summary_non_dust": ["account_id", "rank"],
+    }
+    return publish_report_tables(spark, tables, target, stamp, order)
 
 
 def valued_trade_history(spark: SparkSession, root: str, formats=("parquet",), name: str = "valued_trade_history", out_dir: str | None = None) -> DataFrame:

@@ -51,8 +51,11 @@ def write_table(df: DataFrame, out_dir: str, name: str, formats=("parquet",), mo
     return paths
 
 
-def publish_report_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, stamp: str) -> DataFrame:
-    """Write each table under ``<out_dir>/<name>/report_date=<stamp>``.
+def publish_report_tables(
+    spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, stamp: str, order: dict[str, list[str]] | None = None
+) -> DataFrame:
+    """Write each table under ``<out_dir>/<name>/report_date=<stamp>``; ``order`` names
+    the columns each table's files are sorted by (within partitions, no shuffle).
 
     Dynamic partition overwrite replaces only the stamped day, so rerunning a day is
     idempotent and other days stay untouched. Returns (table_name, report_stamp,
@@ -61,6 +64,8 @@ def publish_report_tables(spark: SparkSession, tables: dict[str, DataFrame], out
     counts = []
     for name, df in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}"
+        if order and name in order:
+            df = df.sortWithinPartitions(*order[name])
         (
             df.withColumn("report_date", F.lit(stamp))
             .write.mode("overwrite")
