@@ -69,6 +69,7 @@ def trailing_aggregates(
             raise ValueError(f"unknown aggregate {kind!r}")
     keys = list(keys)
     names = list(aggs)
+    input_cols = list(df.columns)
     base = df.withColumn("_day", F.floor(epoch_seconds(ts_col) / F.lit(86400)).cast("long")).withColumns(
         {f"_x_{n}": e for n, (_, e) in aggs.items()}
     )
@@ -137,7 +138,8 @@ def trailing_aggregates(
         tie.alias("_tie"),
         F.struct(*suffix_fields).alias("_cand"),
     )
-    payload = [c for c in with_mid.columns if not c.startswith("_s")]
+    suffix_cols = set(specs("s"))
+    payload = [c for c in with_mid.columns if c not in suffix_cols]
     probes = with_mid.select(
         *keys,
         (-(micros - F.lit(days * MICROS_PER_DAY)) - F.lit(1)).alias("_o"),
@@ -178,8 +180,7 @@ def trailing_aggregates(
             fn = F.least if kind == "min" else F.greatest
             final[n] = fn(F.col(f"_cv_{n}"), F.col(f"_mv_{n}"), F.when(left_ok, F.col(f"_cand.v_{n}")))
     out = answered.withColumns(final)
-    drop = [c for c in out.columns if c.startswith(("_c", "_m", "_x_", "_cand")) and c not in final] + ["_day"]
-    return out.drop(*drop)
+    return out.select(*input_cols, *[n for n in names if n not in input_cols])
 
 
 def rolling_aggregate(
