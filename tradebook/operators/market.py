@@ -13,8 +13,8 @@ MAX_ROUTE_ROWS = 100_000
 
 
 def combine_changes(a, b, change: str):
-    """24-hour change of a two-leg price. ``product`` multiplies the two percentages as
-    the original report does (10 and 20 give 200); ``compound`` compounds them (32)."""
+    """24-hour change of a two-leg price. ``product`` multiplies the two percentages, the
+    market table's rule (10 and 20 give 200); ``compound`` compounds them (32)."""
     if change == "product":
         return a * b
     if change == "compound":

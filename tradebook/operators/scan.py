@@ -226,7 +226,7 @@ def running_aggregates(
     """Running ``sum``, ``count`` (of non-null values), ``min`` or ``max`` per key up to and
     including the current row in ``order``; ``specs`` maps output name -> (kind, expr).
 
-    Same bucketing contract as ``running_sums``: with ``bucket_col`` the window runs per
+    Same bucketing rules as ``running_sums``: with ``bucket_col`` the window runs per
     (key, bucket) and the totals of earlier buckets are carried in from a bounded
     broadcast table. ``order`` may hold descending columns when the bucket index grows
     along that order.

@@ -1,4 +1,4 @@
-"""The older report variant on trailing 360-day windows, and rolling USD volume."""
+"""The trailing report variant on 360-day windows, and rolling USD volume."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ REPORT_COLS = (
 
 
 def trailing_legs(inputs: Inputs) -> DataFrame:
-    """Legs of the older variant: orders with a fill (any status), no manual trades or
+    """Legs of the trailing variant: orders with a fill (any status), no manual trades or
     token rules, unpriced SELL legs for the quote asset; leg classes ordered
     USD-quoted, synthetic, cross-quoted at equal times."""
     trades = exclude_coins(executed_orders(inputs.orders, "nonzero")).select(*TRADE_COLS)
