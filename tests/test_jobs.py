@@ -281,3 +281,55 @@ def test_streams_over_split_arrivals_with_restart(spark, sf_root, tmp_path):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert (v is None and got[k] is None) or math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_approx_daily_active_accounts_within_tolerance(spark, sf_root):
+    orders = ingest.upsert_order_history(spark, sf_root)
+    trades = orders.filter(
+        F.col("ts").isNotNull() & (F.col("status") == "Filled") & ~F.col("filled").eqNullSafe(0)
+    ).collect()
+    per_day = {}
+    for t in trades:
+        per_day.setdefault(t.ts.date(), []).append(t.account_id)
+    got = {r.day: r for r in approx.approx_daily_active_accounts(spark, sf_root).collect()}
+    assert got.keys() == per_day.keys()
+    for day, accts in per_day.items():
+        exact = len(set(accts))
+        assert got[day].n_trades == len(accts)
+        assert abs(got[day].n_accounts - exact) <= (5 if exact < 100 else 0.05 * exact)
+
+
+def test_listing_price_history_matches_scraped_rows(spark, sf_root):
+    scraped = ingest.scrape_listing_prices(spark, sf_root).collect()
+    fetched = {r.page_id: r.fetched_at for r in read_raw(spark, sf_root, "listing_pages").collect()}
+    by_token = {}
+    for r in scraped:
+        if not r.mismatched and r.token is not None and r.price_usd is not None:
+            by_token.setdefault(r.token, []).append(r)
+    got = {r.token: r for r in ingest.listing_price_history(spark, sf_root).collect()}
+    assert got.keys() == by_token.keys()
+    for token, rows in by_token.items():
+        last = max(rows, key=lambda r: (fetched[r.page_id], r.page_id, -r.position))
+        g = got[token]
+        assert g.n_obs == len(rows)
+        assert (g.min_price, g.max_price) == (min(r.price_usd for r in rows), max(r.price_usd for r in rows))
+        assert (g.last_price, g.last_seen) == (last.price_usd, fetched[last.page_id])
+
+
+def test_ingest_order_exports_matches_reference_rows(spark, sf_root):
+    sql = reference_sql("upsert_order_history").split("\nSELECT seq, account_id, source_file")[0]
+    typed = sql.replace(
+        "FROM (\n    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC, source_file DESC, row_number DESC) AS version_rank\n    FROM order_history\n  ) WHERE version_rank = 1",
+        "FROM (SELECT DISTINCT ON (source_file, row_number) * FROM order_history)",
+    )
+    assert typed != sql
+    expected = duck_frame(
+        sf_root,
+        typed.replace("current_orders AS (\n  SELECT order_id AS seq, account_id, source_file, exported_at,",
+                      "current_orders AS (\n  SELECT order_id AS seq, account_id, source_file, exported_at, row_number,\n"
+                      "    CASE WHEN regexp_full_match(order_price, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+                      "THEN try_cast(order_price AS DOUBLE) END AS limit_price,")
+        + "\nSELECT source_file, row_number, account_id, seq, exported_at, ts, pair, side, qty, price, limit_price, "
+        "filled, total, status, coin, quote FROM current_orders WHERE ts IS NOT NULL AND coin IS NOT NULL",
+    )
+    assert_same(ingest.ingest_order_exports(spark, sf_root), expected, ["source_file", "row_number"])
