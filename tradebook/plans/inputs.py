@@ -46,8 +46,15 @@ class Inputs:
         self.accounts = accounts
         self.exported_until = exported_until
         self._orders = orders
+        self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
+        """A raw table, read once per bundle (file listing and schema are reused)."""
+        if name not in self._raw:
+            self._raw[name] = self._read(name)
+        return self._raw[name]
+
+    def _read(self, name: str) -> DataFrame:
         df = read_raw(self.spark, self.root, name)
         if name == "order_history" and self.exported_until is not None:
             df = df.filter(F.col("exported_at") <= F.lit(self.exported_until).cast("timestamp_ntz"))
