@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradebook.llm.components import linked_groups
+from tradebook.llm.membership import mark_possible
 from tradebook.llm.rows import map_rows, read_table
 from tradebook.llm.words import mixed, shingle_set, word_hashes
 from tradebook.session import materialize
@@ -138,7 +139,12 @@ def confirmed_links(spark: SparkSession, docs: DataFrame, signatures: DataFrame)
     block, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
     same_text = F.col("m.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("m.text_hash") == F.col("t.text_hash"))
     texts = (
-        keyed_texts(docs).alias("t").join(members.alias("m"), same_text).select("root", "node", "text").dropDuplicates(["node"])
+        mark_possible(keyed_texts(docs), "text_hash", members)
+        .filter("possible")
+        .alias("t")
+        .join(members.alias("m"), same_text)
+        .select("root", "node", "text")
+        .dropDuplicates(["node"])
     )
     sets = map_rows(
         texts, with_shingles, pa.schema({"root": pa.int64(), "node": pa.int64(), "shingles": pa.binary()}.items())
