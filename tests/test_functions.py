@@ -47,3 +47,15 @@ def test_parse_day_first(spark):
 def test_parse_locale_price(spark):
     got = _one_col(spark, ["\n1 234,5 $\n", "0,25 $", "?", "0,00042 $", None], parse_locale_price)
     assert got == [1234.5, 0.25, None, 0.00042, None]
+
+
+def test_epoch_ignores_the_session_time_zone(spark):
+    from tradebook.functions.parsing import epoch_micros, epoch_seconds
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        rows = spark.sql("SELECT TIMESTAMP_NTZ'2021-03-28 02:30:00.25' AS t")
+        assert tuple(rows.select(epoch_seconds("t"), epoch_micros("t")).first()) == (1616898600, 1616898600250000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -43,18 +43,15 @@ def parse_locale_price(c: Column | str) -> Column:
     return parse_decimal(cleaned)
 
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def epoch_seconds(c: Column | str) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a timestamp_ntz, ignoring time zones."""
     c = _col(c)
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH), c)
+    return F.unix_date(F.to_date(c)) * F.lit(86_400).cast("long") + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
 def epoch_micros(c: Column | str) -> Column:
-    c = _col(c)
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), c)
+    fraction = F.date_part(F.lit("SECOND"), _col(c)) % 1
+    return epoch_seconds(c) * 1_000_000 + (fraction * 1_000_000).cast("long")
 
 
 def month_start(c: Column | str) -> Column:

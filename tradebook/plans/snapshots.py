@@ -93,7 +93,7 @@ def _commit(spark: SparkSession, store: str, version: int, ledger: DataFrame, ma
     path = f"{store}/ledger/v={version:06d}"
     ledger.write.mode("overwrite").parquet(path)
     row = spark.range(1).select(
-        F.lit(version).alias("version"), F.lit(mark).cast("timestamp_ntz").alias("mark"), F.lit(path).alias("path")
+        F.lit(version).alias("version"), F.lit(str(mark)).cast("timestamp_ntz").alias("mark"), F.lit(path).alias("path")
     )
     row.write.mode("append").parquet(f"{store}/marks")
 
@@ -125,7 +125,7 @@ def refresh_ledger_store(spark: SparkSession, root: str, store: str) -> DataFram
         load_ledger_store(spark, root, store)
         return spark.read.parquet(current_version(spark, store)["path"])
     raw = Inputs(spark, root).raw("order_history")
-    newer = raw.filter(F.col("exported_at") > F.lit(state["mark"]))
+    newer = raw.filter(F.col("exported_at") > F.lit(str(state["mark"])).cast("timestamp_ntz"))
     touched = newer.select("account_id").distinct()
     new_mark = raw.agg(F.max("exported_at")).first()[0]
     stored = spark.read.parquet(state["path"])

@@ -22,7 +22,7 @@ def resolve_formats(name: str, formats) -> tuple[str, list[str]]:
         base, ext = name.split(".")
         wanted = [ext]
     else:
-        base, wanted = name, list(formats or [])
+        base, wanted = name, [formats] if isinstance(formats, str) else list(formats or [])
     if not wanted:
         raise ValueError(f"no output format given for {name!r}")
     lowered = [f.lower() for f in wanted]
