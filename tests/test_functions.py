@@ -34,14 +34,14 @@ def test_parse_decimal_is_strict(spark):
 
 def test_parse_ts_strict_layout(spark):
     got = _one_col(
-        spark, ["2021-03-27 00:55:05", "2021/03/27 00:55:05", "2021-02-30 10:00:00", "2021-03-27", "", None], parse_ts
+        spark, ["2021-03-26 01:20:09", "2021/03/26 01:20:09", "2021-02-30 10:00:00", "2021-03-27", "", None], parse_ts
     )
-    assert got == [datetime(2021, 3, 27, 0, 55, 5), None, None, None, None, None]
+    assert got == [datetime(2021, 3, 26, 1, 20, 9), None, None, None, None, None]
 
 
 def test_parse_day_first(spark):
-    got = _one_col(spark, ["04/04/2021 22:17:57", "2021-04-04 22:17:57", "31/02/2021 10:00:00"], parse_day_first_ts)
-    assert got == [datetime(2021, 4, 4, 22, 17, 57), None, None]
+    got = _one_col(spark, ["03/04/2021 20:05:31", "2021-04-03 20:05:31", "31/02/2021 10:00:00"], parse_day_first_ts)
+    assert got == [datetime(2021, 4, 3, 20, 5, 31), None, None]
 
 
 def test_parse_locale_price(spark):

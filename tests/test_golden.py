@@ -26,14 +26,14 @@ def d(m, day, h=10, mi=0, s=0):
 TRADES = [
     (1, 1, d(3, 1), "ETHUSDT", "BUY", 2.0, 1500.0, 2.0, 3000.0, "ETH", "USDT"),
     (1, 2, d(3, 10), "ETHUSDT", "BUY", 2.0, 1700.0, 2.0, 3400.0, "ETH", "USDT"),
-    (1, 3, d(3, 27, 0, 55, 5), "ADAETH", "BUY", 1000.0, 0.0005, 1000.0, 0.5, "ADA", "ETH"),
+    (1, 3, d(3, 26, 1, 20, 9), "ADAETH", "BUY", 1000.0, 0.0005, 1000.0, 0.5, "ADA", "ETH"),
     (1, 4, d(3, 29), "ADAUSDT", "SELL", 400.0, 1.25, 400.0, 500.0, "ADA", "USDT"),
     (1, 5, d(3, 30), "ETHUSDT", "BUY", 1.0, 2100.0, 1.0, 2100.0, "ETH", "USDT"),
     (1, 6, d(3, 31), "ETHUSDT", "SELL", 1.0, 2000.0, 1.0, 2000.0, "ETH", "USDT"),
     (1, 7, d(4, 1), "NPXSUSDT", "BUY", 5000.0, 0.002, 5000.0, 10.0, "NPXS", "USDT"),
-    (1, 10, d(4, 4, 22, 17, 57), "CHZBNB", "SELL", 100.0, None, 100.0, 0.1, "CHZ", "BNB"),
+    (1, 10, d(4, 3, 20, 5, 31), "CHZBNB", "SELL", 100.0, None, 100.0, 0.1, "CHZ", "BNB"),
 ]
-RATES = [(d(3, 27, 0, 55, 5), "ETH", 1718.0), (d(3, 27, 0, 55, 4), "ETH", 1697.0), (d(4, 4, 22, 17, 56), "BNB", 348.5)]
+RATES = [(d(3, 26, 1, 20, 9), "ETH", 1760.0), (d(3, 26, 1, 20, 8), "ETH", 1720.0), (d(4, 3, 20, 5, 30), "BNB", 330.0)]
 MARKET = [("ETHUSDT", 2000.0), ("ADAUSDT", 1.0), ("BNBUSDT", 5.0), ("CHZUSDT", 0.5)]
 
 
@@ -58,13 +58,13 @@ def test_golden_ledger(ledger):
         # coin, side, qty, usd_price, avg_buy, avg_sell, held, realized, n_buys, n_sells
         ("ETH", "BUY", 2, 1500, 1500, None, 2, 0, 1, 0),
         ("ETH", "BUY", 2, 1700, 1600, None, 4, 0, 2, 0),
-        ("ETH", "SELL", 0.5, 1697, 1600, 1697, 3.5, 48.5, 2, 1),
-        ("ADA", "BUY", 1000, 0.859, 0.859, None, 1000, 0, 1, 0),
-        ("ADA", "SELL", 400, 1.25, 0.859, 1.25, 600, 156.4, 1, 1),
-        ("ETH", "BUY", 1, 2100, 1700, 1697, 4.5, 48.5, 3, 1),
-        ("ETH", "SELL", 1, 2000, 1700, 1899, 3.5, 348.5, 3, 2),
+        ("ETH", "SELL", 0.5, 1720, 1600, 1720, 3.5, 60, 2, 1),
+        ("ADA", "BUY", 1000, 0.88, 0.88, None, 1000, 0, 1, 0),
+        ("ADA", "SELL", 400, 1.25, 0.88, 1.25, 600, 148, 1, 1),
+        ("ETH", "BUY", 1, 2100, 1700, 1720, 4.5, 60, 3, 1),
+        ("ETH", "SELL", 1, 2000, 1700, 5720 / 3, 3.5, 360, 3, 2),
         ("PUNDIX", "BUY", 5, 2, 2, None, 5, 0, 1, 0),
-        ("BNB", "BUY", 0.1, 348.5, 348.5, None, 0.1, 0, 1, 0),
+        ("BNB", "BUY", 0.1, 330, 330, None, 0.1, 0, 1, 0),
         ("CHZ", "SELL", 100, None, None, 0, None, 0, 0, 1),
     ]
     assert len(rows) == len(expected)
@@ -82,9 +82,9 @@ def test_golden_summary(spark, ledger):
     summary = {r.coin: r for r in portfolio_summary(ledger, market).collect()}
     assert summary["ETH"].rank == 1 and _close(summary["ETH"].market_value, 7000)
     assert _close(summary["ETH"].unrealized_pnl, 1050) and _close(summary["ETH"].unrealized_pct, 17.647059)
-    assert summary["ADA"].rank == 2 and _close(summary["ADA"].unrealized_pnl, 84.6)
-    assert _close(summary["ADA"].unrealized_pct, 16.414435)
-    assert summary["BNB"].rank == 3 and _close(summary["BNB"].unrealized_pnl, -34.35)
+    assert summary["ADA"].rank == 2 and _close(summary["ADA"].unrealized_pnl, 72)
+    assert _close(summary["ADA"].unrealized_pct, 100 * 0.12 / 0.88)
+    assert summary["BNB"].rank == 3 and _close(summary["BNB"].unrealized_pnl, -32.5)
     assert summary["CHZ"].rank == 4 and summary["CHZ"].market_value is None and summary["CHZ"].realized_pnl == 0
     pundix = summary["PUNDIX"]
     assert pundix.rank == 5 and pundix.held_qty is None and pundix.realized_pnl is None
