@@ -4,6 +4,8 @@ Two words are alike if they share letters in the same order, closer letters coun
 string kernel over subsequences of three letters. A support vector machine separates the words
 that toxic rows have in excess from other words, in the space that a few landmark words span.
 All landmarks together are one weight for each three letters, so that a text is scored in one pass.
+A text's probability follows from its most insulting word and from the share of insulting words: where
+insults are built on a common stem, ordinary texts have such a word now and then as well.
 """
 
 from __future__ import annotations
@@ -23,7 +25,9 @@ SAMPLE_ROWS = 8_000
 #: Ordinary words that it is tried on, those that it learns as such, and those that serve as landmarks.
 OTHER_WORDS, LEARNED_WORDS, LANDMARKS = 40_000, 3_000, 96
 #: Share of toxic rows among those with an insult.
-PURITY = 0.7
+PURITY = 0.4
+#: Letters of a word's beginning that count as a word too, as insults may share a stem.
+STEM = 5
 #: Words that toxic rows have in excess, at most; there are far fewer insults in use.
 INSULTS = 400
 #: Weight of a step to the next letter but one, and the longest step within a subsequence.
@@ -31,41 +35,47 @@ DECAY, REACH = 0.6, 3
 PENALTY = 10.0
 THRESHOLD = 0.7
 
-#: Letters are 1 to 26 in either case, other characters 0; digits and punctuation are left out.
+#: Letters are 1 to 26 in either case; bytes that tell other letters apart share 27 to 31, and the space
+#: before a word is 0. Digits, punctuation and the first bytes of other letters are left out.
 _LETTER = np.zeros(256, np.int64)
 _LETTER[97:123] = _LETTER[65:91] = np.arange(1, 27)
+_LETTER[128:192] = 27 + np.arange(128, 192) % 5
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
-_USED = _SPACE | (_LETTER > 0) | (np.arange(256) >= 128)
-N_FEATURES = 27**3
+_USED = _SPACE | (_LETTER > 0)
+N_LETTERS = 32
+N_FEATURES = N_LETTERS**3
 
-SCORES = pa.schema({"doc_id": pa.int64(), "margin": pa.float64()}.items())
+#: Per text the margin of its most insulting word, and the logarithm of the share of insulting words.
+EVIDENCE = pa.schema({"doc_id": pa.int64(), "strongest": pa.float64(), "share": pa.float64()}.items())
+#: What every text is taken to have beside its own words, so that short ones give no extreme share.
+PRIOR_INSULTS, PRIOR_WORDS = 0.1, 20
 
 
-def subsequences(text: bytes) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, float]]]:
-    """Where the words begin, and for all steps the positions and letters of subsequences with their weight."""
-    data = np.frombuffer(text, np.uint8)
+def subsequences(text: bytes) -> tuple[int, list[tuple[np.ndarray, np.ndarray, float]]]:
+    """The number of words, and for all steps the word and letters of each subsequence with their weight."""
+    data = np.frombuffer(b" " + text + b" ", np.uint8)
     data = data[_USED[data]]
     inside, letters = ~_SPACE[data], _LETTER[data]
-    starts = np.flatnonzero(inside & np.concatenate([[True], ~inside[:-1]])) if len(data) else np.zeros(0, int)
-    word = np.where(inside, np.cumsum(np.isin(np.arange(len(data)), starts, assume_unique=True)), 0)
+    before = np.append(inside[1:] & ~inside[:-1], False)  # the space before a word belongs to it
+    word = np.cumsum(before) * (inside | before)
     found = []
     for a in range(1, REACH + 1):
         for b in range(1, REACH + 1):
             if len(data) > a + b:
                 at = np.flatnonzero((word[: -a - b] == word[a + b :]) & (word[: -a - b] > 0))
-                feature = letters[at] * 729 + letters[at + a] * 27 + letters[at + a + b]
+                feature = (letters[at] * N_LETTERS + letters[at + a]) * N_LETTERS + letters[at + a + b]
                 found.append((word[at] - 1, feature, DECAY ** (a + b - 2)))
-    return starts, found
+    return int(before.sum()), found
 
 
 def kernel_values(text: bytes, weights: np.ndarray) -> np.ndarray:
     """Per word of the text its product with each column of ``weights``, for words of length one."""
-    starts, found = subsequences(text)
-    total, length = np.zeros((len(starts), weights.shape[1])), np.zeros(len(starts))
+    n_words, found = subsequences(text)
+    total, length = np.zeros((n_words, weights.shape[1])), np.zeros(n_words)
     for word, feature, weight in found:
         for column in range(weights.shape[1]):
-            total[:, column] += weight * np.bincount(word, weights[feature, column], len(starts))
-        length += weight**2 * np.bincount(word, minlength=len(starts))
+            total[:, column] += weight * np.bincount(word, weights[feature, column], n_words)
+        length += weight**2 * np.bincount(word, minlength=n_words)
     return total / np.sqrt(np.maximum(length, 1e-9))[:, None]
 
 
@@ -83,25 +93,29 @@ def word_vectors(words: list[str]) -> np.ndarray:
 
 @dataclass
 class Model:
-    """``weights`` of each three letters; a text's probability is logistic in its highest word."""
+    """``weights`` of each three letters; a word is insulting if they add up to more than ``border``.
+
+    A text's probability is logistic in its evidence, with ``slopes`` for both parts and the level.
+    """
 
     weights: np.ndarray
-    slope: float = 1.0
-    level: float = -3.0
+    border: float = 1.0
+    slopes: tuple[float, float, float] = (0.0, 0.0, -3.0)
 
-    def margins(self, rows: Iterator[tuple]) -> Iterator[tuple]:
+    def evidence(self, rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             # Texts go in pieces that end at a space, which bounds the memory for long ones.
-            best, text, at = 0.0, text or b"", 0
+            strongest, insults, n_words, text, at = -1.0, 0, 0, text or b"", 0
             while at < len(text):
                 end = text.find(b" ", at + 500_000)
                 end = len(text) if end < 0 else end
-                best = max(best, kernel_values(text[at:end], self.weights).max(initial=0.0))
-                at = end
-            yield doc_id, float(best)
+                margins = kernel_values(text[at:end], self.weights)[:, 0] - self.border
+                strongest = max(strongest, margins.max(initial=-1.0))
+                insults, n_words, at = insults + int((margins > 0).sum()), n_words + len(margins), end
+            yield doc_id, float(strongest), float(np.log((insults + PRIOR_INSULTS) / (n_words + PRIOR_WORDS)))
 
 
-def separating_weights(rows_with: dict[str, int], others: list[str]) -> np.ndarray:
+def separating_weights(rows_with: dict[str, int], others: list[str]) -> tuple[np.ndarray, float]:
     """Nyström features of the words against the landmarks, then a squared-hinge support vector machine.
 
     An insult weighs by the rows that have it, so that a rare word gives way to ordinary ones like it.
@@ -120,7 +134,7 @@ def separating_weights(rows_with: dict[str, int], others: list[str]) -> np.ndarr
         solution = support_vectors(rows[learned], y[learned], PENALTY * cost[learned])
         # The ordinary words that look most like insults join the next fit.
         learned[np.argsort(np.where(learned, -np.inf, rows @ solution))[-LEARNED_WORDS // 3 :]] = True
-    return (to_features @ solution[:-1])[:, None]
+    return (to_features @ solution[:-1])[:, None], -float(solution[-1])
 
 
 def support_vectors(rows: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -133,14 +147,15 @@ def support_vectors(rows: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.nda
     return solution
 
 
-def logistic_fit(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and level of the label's probability by Newton's method, held back by a weak prior."""
-    x, theta = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+def logistic_fit(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+    """Slopes and level of the label's probability by Newton's method, held back by a weak prior."""
+    x = np.column_stack([evidence, np.ones(len(evidence))])
+    theta = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ theta, -30, 30)))
         slope = x.T @ (labels - p) - 0.01 * theta
-        theta += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), slope)
-    return float(theta[0]), float(theta[1])
+        theta += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(len(theta)), slope)
+    return tuple(map(float, theta))
 
 
 def excess_words(texts: DataFrame) -> tuple[dict[str, int], list[str]]:
@@ -154,8 +169,10 @@ def excess_words(texts: DataFrame) -> tuple[dict[str, int], list[str]]:
     letters = F.regexp_replace(F.lower("text"), r"[\x21-\x60\x7B-\x7F]+", "")
     words = texts.select("doc_id", "toxic", F.split(letters, r"[\x20\x09-\x0D]+").alias("word"))
     pairs = F.array_distinct(F.arrays_zip("word", F.slice("word", 2, F.size("word")).alias("next")))
-    pair = words.select("doc_id", "toxic", F.explode(pairs).alias("pair")).filter("length(pair.word) > 2")
-    in_row = pair.groupBy("doc_id", "pair.word").agg(F.min("pair.next").alias("next"), F.min("toxic").alias("toxic"))
+    pair = words.select("doc_id", "toxic", F.explode(pairs).alias("pair"))
+    forms = F.array_distinct(F.array("pair.word", F.substring("pair.word", 1, STEM)))
+    pair = pair.select("doc_id", "toxic", "pair", F.explode(forms).alias("word")).filter("length(word) > 2")
+    in_row = pair.groupBy("doc_id", "word").agg(F.min("pair.next").alias("next"), F.min("toxic").alias("toxic"))
     once = in_row.groupBy("word", "next").agg(F.min("toxic").alias("toxic"))
     counts = once.groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).persist()
     n_words, toxic, total = counts.agg(F.count("*"), F.sum("t"), F.sum("n")).first()
@@ -168,9 +185,11 @@ def excess_words(texts: DataFrame) -> tuple[dict[str, int], list[str]]:
     counts = counts.withColumn("evidence", evidence)
     insults = counts.filter((F.col("evidence") > least) & (t >= PURITY * n)).orderBy(F.desc("evidence"), "word").limit(INSULTS)
     others = counts.filter((F.col("evidence") < least / 2) | (t < n / 2)).orderBy(F.xxhash64("word"), "word").limit(OTHER_WORDS)
-    found = {r.word: r.t for r in insults.collect()}, [r.word for r in others.collect()]
+    found, other_words = {r.word: r.t for r in insults.collect()}, [r.word for r in others.collect()]
     counts.unpersist()
-    return found
+    # A beginning that nearly always goes on to the same insult is no stem of its own.
+    single = {w[:STEM] for w, rows in found.items() if len(w) > STEM and rows > 0.7 * found.get(w[:STEM], rows * 2)}
+    return {w: rows for w, rows in found.items() if w not in single}, other_words
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
@@ -187,10 +206,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
         insults, others = excess_words(sample)
         if not insults or not others:
             return Model(np.zeros((N_FEATURES, 1)))
-        model = Model(separating_weights(insults, others))
-        scored = map_rows(id_and_text(sample), model.margins, SCORES).join(F.broadcast(chosen), "doc_id")
-        pairs = np.array([(r.margin, r.toxic) for r in scored.select("margin", "toxic").collect()])
-        model.slope, model.level = logistic_fit(*pairs.T)
+        model = Model(*separating_weights(insults, others))
+        found = map_rows(id_and_text(sample), model.evidence, EVIDENCE).join(F.broadcast(chosen), "doc_id")
+        rows = np.array(found.select("strongest", "share", "toxic").collect(), float)
+        model.slopes = logistic_fit(rows[:, :2], rows[:, 2])
         return model
     finally:
         sample.unpersist()
@@ -198,8 +217,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and the ``score`` of its whole text, from 0 to 1. No text, no insult."""
-    probability = 1 / (1 + F.exp(-(model.slope * F.col("margin") + model.level)))
-    return map_rows(id_and_text(docs), model.margins, SCORES).select("doc_id", probability.alias("score"))
+    strongest, share, level = model.slopes
+    probability = 1 / (1 + F.exp(-(strongest * F.col("strongest") + share * F.col("share") + level)))
+    return map_rows(id_and_text(docs), model.evidence, EVIDENCE).select("doc_id", probability.alias("score"))
 
 
 def held_out() -> F.Column:
