@@ -32,6 +32,8 @@ STEM = 5
 INSULTS = 400
 #: Weight of a step to the next letter but one, and the longest step within a subsequence.
 DECAY, REACH = 0.6, 3
+#: Weight of subsequences from the very start of a word, which tell a stem from the same letters elsewhere.
+START = 0.2
 PENALTY = 10.0
 THRESHOLD = 0.7
 
@@ -51,7 +53,7 @@ EVIDENCE = pa.schema({"doc_id": pa.int64(), "strongest": pa.float64(), "share":
 PRIOR_INSULTS, PRIOR_WORDS = 0.1, 20
 
 
-def subsequences(text: bytes) -> tuple[int, list[tuple[np.ndarray, np.ndarray, float]]]:
+def subsequences(text: bytes) -> tuple[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
     """The number of words, and for all steps the word and letters of each subsequence with their weight."""
     data = np.frombuffer(b" " + text + b" ", np.uint8)
     data = data[_USED[data]]
@@ -64,7 +66,8 @@ def subsequences(text: bytes) -> tuple[int, list[tuple[np.ndarray, np.ndarray, f
             if len(data) > a + b:
                 at = np.flatnonzero((word[: -a - b] == word[a + b :]) & (word[: -a - b] > 0))
                 feature = (letters[at] * N_LETTERS + letters[at + a]) * N_LETTERS + letters[at + a + b]
-                found.append((word[at] - 1, feature, DECAY ** (a + b - 2)))
+                weight = DECAY ** (a + b - 2) * np.where(letters[at] > 0, 1, START)
+                found.append((word[at] - 1, feature, weight))
     return int(before.sum()), found
 
 
@@ -74,8 +77,8 @@ def kernel_values(text: bytes, weights: np.ndarray) -> np.ndarray:
     total, length = np.zeros((n_words, weights.shape[1])), np.zeros(n_words)
     for word, feature, weight in found:
         for column in range(weights.shape[1]):
-            total[:, column] += weight * np.bincount(word, weights[feature, column], n_words)
-        length += weight**2 * np.bincount(word, minlength=n_words)
+            total[:, column] += np.bincount(word, weight * weights[feature, column], n_words)
+        length += np.bincount(word, weight**2, n_words)
     return total / np.sqrt(np.maximum(length, 1e-9))[:, None]
 
 
@@ -86,7 +89,7 @@ def word_vectors(words: list[str]) -> np.ndarray:
         length = 0.0
         for _, feature, weight in subsequences(word.encode())[1]:
             np.add.at(vectors[:, column], feature, weight)
-            length += weight**2 * len(feature)
+            length += (weight**2).sum()
         vectors[:, column] /= np.sqrt(max(length, 1e-9))
     return vectors
 
