@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradebook.functions import month_start
 from tradebook.plans.inputs import Inputs
 from tradebook.session import run_dir
+from tradebook.sinks.tables import read_if_written
 
 REFRESH_COLS = (
     "account_id", "seq", "is_synthetic", "position", "ts", "coin", "side", "held_qty", "avg_buy_price", "realized_pnl",
@@ -100,11 +101,8 @@ def _commit(spark: SparkSession, store: str, version: int, ledger: DataFrame, ma
 
 def current_version(spark: SparkSession, store: str):
     """(version, mark, path) of the latest committed ledger, or None."""
-    try:
-        marks = spark.read.parquet(f"{store}/marks")
-    except Exception:  # no commit yet
-        return None
-    return marks.orderBy(F.col("version").desc()).first()
+    marks = read_if_written(spark, f"{store}/marks")
+    return None if marks is None else marks.orderBy(F.col("version").desc()).first()
 
 
 def load_ledger_store(spark: SparkSession, root: str, store: str, exported_until: str | None = None) -> None:

@@ -57,23 +57,17 @@ def publish_report_tables(
     """Write each table under ``<out_dir>/<name>/report_date=<stamp>``; ``order`` names
     the columns each table's files are sorted by (within partitions, no shuffle).
 
-    Dynamic partition overwrite replaces only the stamped day, so rerunning a day is
-    idempotent and other days stay untouched. Returns (table_name, report_stamp,
+    Only the stamped day's folder is replaced, also by an empty table, so rerunning a day
+    is idempotent and other days stay untouched. Returns (table_name, report_stamp,
     row_count), counted from what was written.
     """
     counts = []
     for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
+        path = f"{out_dir.rstrip('/')}/{name}/report_date={stamp}"
         if order and name in order:
             df = df.sortWithinPartitions(*order[name])
-        (
-            df.withColumn("report_date", F.lit(stamp))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("report_date")
-            .parquet(path)
-        )
-        written = spark.read.parquet(path).filter(F.col("report_date") == stamp)
+        df.write.mode("overwrite").parquet(path)
+        written = spark.read.schema(df.schema).parquet(path)
         counts.append(
             written.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), F.lit(stamp).alias("report_stamp"), "row_count"

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradebook.session import run_dir
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def land(spark: SparkSession, job: str, tables: dict[str, DataFrame], out_dir: str | None = None) -> dict[str, str]:
     """Write each table as Parquet under one fresh run folder of ``job``; name -> path."""
     target = out_dir or run_dir(spark, job)
@@ -25,16 +35,7 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[s
     Re-running with rows already present adds nothing, so a retried or repeated
     batch cannot duplicate the table. Returns the table after the append.
     """
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:  # first append: the table does not exist yet
-        stored = None
+    stored = read_if_written(spark, path)
     fresh = rows if stored is None else rows.join(stored.select(*key).distinct(), key, "left_anti")
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
-
-
-def latest_rows(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Per ``key``, the whole row with the greatest ``order``."""
-    payload = [c for c in df.columns if c not in key]
-    return df.groupBy(*key).agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("_r")).select(*key, "_r.*")

@@ -24,8 +24,16 @@ def _ok(responses: DataFrame, endpoint: str) -> DataFrame:
     return responses.filter((F.col("endpoint") == endpoint) & (F.col("http_status") == 200))
 
 
-def _starts_with(c: str, char: str):
-    return F.ltrim(F.col(c)).startswith(char)
+def _with_json(responses: DataFrame, columns: list[str], opening: str, schema: str) -> DataFrame:
+    """``columns`` and the parsed body as ``value``, for bodies that are one complete JSON value.
+
+    The body is read as the only item of a list with a field behind it: text after the value breaks either.
+    """
+    framed = F.concat(F.lit('{"items":['), F.col("body"), F.lit('],"end":true}'))
+    parsed = F.from_json(framed, f"struct<items:array<{schema}>,end:boolean>")
+    begun = responses.filter(F.col("body").rlike(rf"^\s*\{opening}")).select(*columns, parsed.alias("json"))
+    whole = begun.filter(F.col("json.end") & (F.size("json.items") == 1))
+    return whole.select(*columns, F.get("json.items", F.lit(0)).alias("value")).filter("value IS NOT NULL")
 
 
 def parse_ticker_snapshots(responses: DataFrame) -> DataFrame:
@@ -33,14 +41,8 @@ def parse_ticker_snapshots(responses: DataFrame) -> DataFrame:
 
     Only the three needed keys are parsed out of each body; the rest are skipped.
     """
-    parsed = _ok(responses, TICKER_ENDPOINT).select(
-        "response_id",
-        "fetched_at",
-        F.when(_starts_with("body", "["), F.from_json("body", _TICKER_SCHEMA)).alias("items"),
-    )
-    rows = parsed.filter(F.col("items").isNotNull()).select(
-        "response_id", "fetched_at", F.explode("items").alias("t")
-    )
+    parsed = _with_json(_ok(responses, TICKER_ENDPOINT), ["response_id", "fetched_at"], "[", _TICKER_SCHEMA)
+    rows = parsed.select("response_id", "fetched_at", F.explode("value").alias("t"))
     coin, quote = split_pair("t.symbol")
     return rows.select(
         "response_id",
@@ -55,30 +57,20 @@ def parse_ticker_snapshots(responses: DataFrame) -> DataFrame:
 
 def parse_spot_quotes(responses: DataFrame) -> DataFrame:
     """One row per valid single-symbol price response."""
-    parsed = _ok(responses, SPOT_ENDPOINT).select(
-        "response_id",
-        "fetched_at",
-        F.when(_starts_with("body", "{"), F.from_json("body", _SPOT_SCHEMA)).alias("q"),
-    )
-    return parsed.filter(F.col("q.symbol").isNotNull() & F.col("q.price").isNotNull()).select(
+    parsed = _with_json(_ok(responses, SPOT_ENDPOINT), ["response_id", "fetched_at"], "{", _SPOT_SCHEMA)
+    return parsed.filter(F.col("value.symbol").isNotNull() & F.col("value.price").isNotNull()).select(
         "response_id",
         "fetched_at",
-        F.col("q.symbol").alias("symbol"),
-        parse_decimal("q.price").alias("price"),
+        F.col("value.symbol").alias("symbol"),
+        parse_decimal("value.price").alias("price"),
     )
 
 
 def parse_historical_rates(responses: DataFrame) -> DataFrame:
     """Dollars per coin at the requested time, from bodies giving coins per dollar."""
-    parsed = _ok(responses, HISTORICAL_ENDPOINT).select(
-        "response_id",
-        "requested_ts",
-        "fetched_at",
-        F.when(_starts_with("body", "{"), F.from_json("body", _HISTORICAL_SCHEMA)).alias("m"),
-    )
-    rows = parsed.filter(F.col("m").isNotNull()).select(
-        "response_id", "requested_ts", "fetched_at", F.explode(F.col("m")["USD"]).alias("quote", "per_usd")
-    )
+    columns = ["response_id", "requested_ts", "fetched_at"]
+    parsed = _with_json(_ok(responses, HISTORICAL_ENDPOINT), columns, "{", _HISTORICAL_SCHEMA)
+    rows = parsed.select(*columns, F.explode(F.col("value")["USD"]).alias("quote", "per_usd"))
     per_usd = parse_decimal("per_usd")
     return rows.select(
         "response_id",
