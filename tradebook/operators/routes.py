@@ -10,6 +10,8 @@ hop so the plan does not grow with the number of hops.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +31,10 @@ def pair_edges(ticker: DataFrame) -> DataFrame:
     return forward.unionByName(backward)
 
 
-def multi_hop_prices(ticker: DataFrame, root_asset: str = "USDT", max_hops: int = 16) -> DataFrame:
+def multi_hop_prices(ticker: DataFrame, root_asset: str = "USDT") -> DataFrame:
     """(response_id, fetched_at, coin, usdt_price, hops, route) for every coin reachable
-    from ``root_asset`` in each snapshot. ``max_hops`` only guards against runaway
-    loops; real listings are connected within a few hops."""
+    from ``root_asset`` in each snapshot, by any number of hops. Each hop prices new coins
+    or is the last, so the loop ends."""
     spark = ticker.sparkSession
     ensure_checkpoint_dir(spark)
     edges = pair_edges(ticker).checkpoint()
@@ -46,7 +48,7 @@ def multi_hop_prices(ticker: DataFrame, root_asset: str = "USDT", max_hops: int
     )
     known = frontier.checkpoint()
     frontier = known
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         cand = frontier.join(edges, (frontier["response_id"] == edges["response_id"]) & (F.col("coin") == F.col("src"))).select(
             frontier["response_id"],
             F.col("dst").alias("coin"),
