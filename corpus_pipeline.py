@@ -20,8 +20,8 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
-    return near_duplicates.keep_one_of_each(spark, docs)
+    """One document of every group of near duplicates, linked from 80 % on."""
+    return near_duplicates.keep_one_of_each(spark, docs, 80)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 import random
 import re
 
+import pytest
+
+from corpus_pipeline import one_of_each
 from tradebook.llm.components import linked_groups
 from tradebook.llm.near_duplicates import keep_one_of_each, label_documents
 
@@ -12,12 +15,12 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def components(sets):
+def components(sets, similarity):
     """Least key reachable, from a comparison of all pairs."""
     label = {k: k for k in sets}
     for a in sets:
         for b in sets:
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and label[a] != label[b]:
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]) and label[a] != label[b]:
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = {k: new if v == old else v for k, v in label.items()}
     return label
@@ -30,7 +33,8 @@ def edited(rng, words, edits):
     return " ".join(words)
 
 
-def test_groups_match_a_comparison_of_all_pairs(spark, table):
+@pytest.mark.parametrize("similarity", [80, 85])
+def test_groups_match_a_comparison_of_all_pairs(spark, table, similarity):
     rng = random.Random(7)
     fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
     texts = [None, "", " \n", "one two", "ONE\x0btwo", "é Ü", "É Ü", "a a a a a a a a", "w " * 20_000]
@@ -41,8 +45,8 @@ def test_groups_match_a_comparison_of_all_pairs(spark, table):
         texts += [edited(rng, words, rng.randrange(4)) for _ in range(rng.randrange(1, 4))]
     order = rng.sample(range(len(texts)), len(texts))
     rows = [(i, texts[k]) for i, k in enumerate(order)]
-    want = components({i: shingles(t) for i, t in rows})
-    got = label_documents(spark, table("documents", rows).selectExpr("*", "1 AS node", "2 AS root")).collect()
+    want = components({i: shingles(t) for i, t in rows}, similarity)
+    got = label_documents(spark, table("documents", rows).selectExpr("*", "1 AS node", "2 AS root"), similarity).collect()
     assert {r.doc_id: r.component_id for r in got} == want
     assert all(r.kept == (r.doc_id == r.component_id) and r.n_shingles == len(shingles(dict(rows)[r.doc_id])) for r in got)
 
@@ -51,11 +55,23 @@ def test_one_row_of_each_group_stays(spark, table):
     text = " ".join(f"word{i}" for i in range(90))
     rows = [(5, text), (4, text + " end"), (4, text + " end"), (None, text), (None, "no id"), (None, "no id"), (7, None), (8, "")]
     docs = table("documents", rows).selectExpr("*", "1 AS kept", "2 AS text_hash")
-    kept = keep_one_of_each(spark, docs)
+    kept = keep_one_of_each(spark, docs, 85)
     assert kept.columns == docs.columns
     assert sorted((str(r.doc_id), r.text) for r in kept.collect() if r.text) == [("4", text + " end"), ("None", "no id")]
     assert kept.count() == 4
-    assert keep_one_of_each(spark, table("documents", [])).count() == 0
+    assert keep_one_of_each(spark, table("documents", []), 85).count() == 0
+
+
+def test_corpus_keeps_one_of_a_pair_at_exactly_80_percent(spark, table):
+    rows = []
+    for i in range(0, 400, 2):
+        words = [f"w{i}x{k}" for k in range(104)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:84]))]  # 100 shingles, 80 of them in both
+    docs = table("documents", rows)
+    assert sorted(r.doc_id for r in one_of_each(spark, docs, "").collect()) == list(range(0, 400, 2))
+    assert keep_one_of_each(spark, docs, 81).count() == 400
+    with pytest.raises(ValueError):
+        label_documents(spark, docs, 79)
 
 
 def test_long_chains_are_one_component(spark):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -23,10 +24,10 @@ from tradebook.llm.rows import map_rows, read_table
 from tradebook.llm.words import mixed, shingle_set, word_hashes
 from tradebook.session import materialize
 
-#: Percent of the shingles of both documents that linked documents share.
-SIMILARITY = 85
-#: Two documents of that similarity share none of the bands once in 200,000 pairs.
-BANDS, BAND_VALUES = 32, 7
+#: The least similarity that documents can be linked by, in percent of the shingles of both.
+LEAST_SIMILARITY = 80
+#: Two documents of that similarity share none of the bands once in 190,000 pairs.
+BANDS, BAND_VALUES = 40, 6
 #: Documents and shingles that are compared with another such block at a time.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 500, 1_000_000
 
@@ -73,7 +74,7 @@ def with_shingles(rows: Iterator[tuple]) -> Iterator[tuple]:
         yield *keys, shingle_set(word_hashes(text)).tobytes()
 
 
-def similar(sets: list[np.ndarray]) -> np.ndarray:
+def similar(sets: list[np.ndarray], similarity: int) -> np.ndarray:
     """Which of the sets are linked with which, from the exact sizes of their intersections."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -88,14 +89,14 @@ def similar(sets: list[np.ndarray]) -> np.ndarray:
         found = np.zeros((n, 4096), np.float32)
         found[owner[at], column[at] - first] = 1
         common += found @ found.T
-    return 100 * common >= SIMILARITY * (sizes[:, None] + sizes - common)
+    return 100 * common >= similarity * (sizes[:, None] + sizes - common)
 
 
-def links_within(rows: Iterator[tuple]) -> Iterator[tuple]:
+def links_within(rows: Iterator[tuple], similarity: int) -> Iterator[tuple]:
     """Links that connect what is similar in each block pair: as few as connect it, not all pairs."""
     for _, members in groupby(rows, key=lambda r: r[:3]):
         nodes, sets = zip(*((node, np.frombuffer(shingles, np.uint64)) for *_, node, shingles in members))
-        linked = similar(sets)
+        linked = similar(sets, similarity)
         left = np.ones(len(nodes), bool)
         for start in range(len(nodes)):
             frontier = np.array([start] if left[start] else [], int)
@@ -125,7 +126,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def confirmed_links(spark: SparkSession, docs: DataFrame, signatures: DataFrame) -> DataFrame:
+def confirmed_links(spark: SparkSession, docs: DataFrame, signatures: DataFrame, similarity: int) -> DataFrame:
     """Links between nodes whose full shingle sets are similar enough."""
     clusters = linked_groups(spark, possible_links(signatures))
     one_text = signatures.groupBy("node").agg(
@@ -158,18 +159,21 @@ def confirmed_links(spark: SparkSession, docs: DataFrame, signatures: DataFrame)
         .repartition("root", "low", "high")
         .sortWithinPartitions("root", "low", "high")
     )
-    return map_rows(pairs, links_within, pa.schema({"a": pa.int64(), "b": pa.int64()}.items()))
+    return map_rows(pairs, partial(links_within, similarity=similarity), pa.schema({"a": pa.int64(), "b": pa.int64()}.items()))
 
 
-def label_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def label_documents(spark: SparkSession, docs: DataFrame, similarity: int) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``kept``.
 
+    Documents are linked if they share at least ``similarity`` percent of the shingles of both.
     ``component_id`` is the least ``doc_id`` that a chain of links reaches. A text without words has
     no shingles and no links. Repeated rows are linked with each other. A row without ``doc_id`` is
     labelled by the documents like it, and kept if none of them has a ``doc_id``.
     """
+    if similarity < LEAST_SIMILARITY:
+        raise ValueError(f"pairs below {LEAST_SIMILARITY} % aren't all found, asked for {similarity} %")
     signatures = materialize(spark, map_rows(keyed_texts(docs), signed, SIGNATURES), "signatures")
-    groups = linked_groups(spark, confirmed_links(spark, docs, signatures))
+    groups = linked_groups(spark, confirmed_links(spark, docs, signatures, similarity))
     nodes = signatures.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     nodes = nodes.join(groups, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     roots = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -184,9 +188,9 @@ def label_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, similarity: int) -> DataFrame:
     """One row of every group of near duplicates, with all columns of ``docs``."""
-    kept = label_documents(spark, docs).filter("kept").select("doc_id", "text_hash").distinct().alias("kept")
+    kept = label_documents(spark, docs, similarity).filter("kept").select("doc_id", "text_hash").distinct().alias("kept")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash")).alias("docs")
     same = F.col("row.doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("docs.text_hash") == F.col("kept.text_hash"))
     repeats = Window.partitionBy("kept.doc_id", "kept.text_hash").orderBy("kept.text_hash")
@@ -199,5 +203,5 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of near duplicates that each document belongs to."""
-    return label_documents(spark, read_table(spark, data_dir, "documents")).drop("text_hash")
+    """The group of near duplicates that each document belongs to, linked from 85 % on."""
+    return label_documents(spark, read_table(spark, data_dir, "documents"), 85).drop("text_hash")
