@@ -48,21 +48,24 @@ def test_repeats_match_a_comparison_of_all_pairs():
                 while i + k < n and words[i + k] == words[j + k]:
                     k += 1
                 longest = max(longest, k)
-                again |= set(range(i, i + k)) if k >= 3 else set()
+                again |= {*range(i, i + k), *range(j, j + k)} if k >= 3 else set()
         assert repeats(words, 3) == (len(again), longest)
 
 
 def test_long_repeats_are_rejected_and_ordinary_text_stays(table):
     rng = random.Random(5)
     fresh = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
-    line = fresh(10)
+    line, passage, chapter = fresh(10), fresh(50), fresh(450)
     rows = [
         (1, fresh(200)),
-        (2, f"{fresh(61)} {' '.join([line] * 6)}"),  # 50 of 121 words repeat earlier ones
-        (3, f"{line} {fresh(100)} {line}"),
+        (2, f"{fresh(61)} {' '.join([line] * 6)}"),  # 60 of 121 words are in repeats
+        (3, f"{line} {fresh(200)} {line}"),
         (4, "too short"),
         (None, fresh(60)),
         (1, fresh(200)),
+        (5, f"{line} {fresh(100)} {line}"),  # only the share is too large, 20 of 120 words
+        (6, f"{passage} {fresh(900)} {passage}"),  # only the passage is too long, 100 of 1,000 words
+        (7, f"{chapter} {fresh(1000)} {chapter}"),
     ]
     docs = table("documents", rows).selectExpr("*", "'x' AS measures", "1 AS n_words")
     kept = keep_good_documents(docs)

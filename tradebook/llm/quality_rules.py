@@ -17,10 +17,12 @@ MIN_WORDS = 50
 MAX_REPEAT_WORDS = 50
 #: Shorter repeats are ordinary language.
 REPEAT_WORDS = 8
-#: Share of the words that may repeat an earlier substring.
-MAX_REPEATED = 0.3
-#: Words in the longest repeated substring; quotations and legal passages are shorter.
-MAX_LONGEST = 500
+#: Percent of the words that may lie in repeats. It is the limit for eight-word repeats of Rae et al., "Scaling
+#: Language Models: Methods, Analysis & Insights from Training Gopher" (2021), who count characters.
+MAX_REPEATED = 12
+#: A repeated substring of this length is a duplicate passage, as in Lee et al., "Deduplicating Training
+#: Data Makes Language Models Better" (2022), who count tokens.
+DUPLICATE_WORDS = 50
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -56,17 +58,16 @@ def suffix_array(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeats(words: np.ndarray, least: int = REPEAT_WORDS) -> tuple[int, int]:
-    """Words that repeat an earlier substring of ``least`` words or more, and the longest repeat.
+    """Words in substrings of ``least`` words or more that occur twice or more, and the longest repeat.
 
-    Suffixes whose neighbours share at least ``least`` words form one interval of the suffix
-    array; all but the first in the text repeat something that the reader has seen.
+    A suffix that shares at least ``least`` words with a neighbour in the suffix array begins such a
+    substring. All its occurrences count, the first one too.
     """
     if len(words) < 2:
         return 0, 0
     suffixes, common = suffix_array(words)
-    bounds = np.concatenate([[0], np.flatnonzero(common < least) + 1])
-    first = np.repeat(np.minimum.reduceat(suffixes, bounds), np.diff(np.append(bounds, len(suffixes))))
-    return covered(suffixes[suffixes != first], least, len(words)), int(common.max())
+    shared = np.concatenate([[False], common >= least, [False]])
+    return covered(suffixes[shared[1:] | shared[:-1]], least, len(words)), int(common.max())
 
 
 def covered(starts: np.ndarray, length: int, n: int) -> int:
@@ -111,8 +112,9 @@ def base_failed(measures: F.Column) -> F.Column:
 
 
 def repetitive(measures: F.Column) -> F.Column:
-    """Repeats of earlier substrings cover much of the text, or one of them runs very long."""
-    return (measures["repeated_words"] > MAX_REPEATED * measures["n_words"]) | (measures["longest_repeat"] > MAX_LONGEST)
+    """Repeats cover too much of the text, or one of them is a duplicate passage."""
+    covers_much = 100 * measures["repeated_words"] > MAX_REPEATED * measures["n_words"]
+    return covers_much | (measures["longest_repeat"] >= DUPLICATE_WORDS)
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
