@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rows that leave a task together.
-BATCH_ROWS = 5_000
+#: Rows that leave a task together, and characters or list items; a row with more leaves alone.
+BATCH_ROWS, BATCH_ITEMS = 5_000, 1 << 24
 
 SPARK_TYPES = {
     pa.int64(): "bigint",
@@ -44,12 +44,14 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
                 [pa.array(column, kind) for column, kind in zip(zip(*some), schema.types)], schema=schema
             )
 
-        some = []
+        some, items = [], 0
         for row in function(rows()):
-            some.append(row)
-            if len(some) == BATCH_ROWS:
+            size = sum(len(value) for value in row if hasattr(value, "__len__"))
+            if some and (len(some) == BATCH_ROWS or items + size > BATCH_ITEMS):
                 yield packed(some)
-                some = []
+                some, items = [], 0
+            some.append(row)
+            items += size
         if some:
             yield packed(some)
 
