@@ -44,10 +44,14 @@ def test_negatives_equal_a_plain_search(spark, blocks):
     rows += [rows[0], (5, 1, [1.0] * 6, "x"), (None, 1, [1.0] * 6, "x"), (400, None, [1.0] * 6, "x"), (410, 1, None, "x")]
     rows += [(420, 1, [1.0, None, 1.0, 1.0, 1.0, 1.0], "x"), (430, 1, [math.nan] * 6, "x"), (440, 2, [math.inf] * 6, "x")]
     rows += [(450, 77, [1.0] * 6, "x"), (460, 1, [0.5, 0.5], "x"), (470, 1, [], "x"), (480, 2, [-0.5] * 6, "x")]
-    found = mine_hard_negatives(
-        spark, spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0, block_rows=blocks[0], block_anchors=blocks[1]
-    )
-    assert sorted(map(tuple, found.collect())) == plain_negatives(rows, 10)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # or all blocks meet in one task
+    try:
+        found = mine_hard_negatives(
+            spark, spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0, block_rows=blocks[0], block_anchors=blocks[1]
+        ).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, found)) == plain_negatives(rows, 10)
 
 
 def test_nothing_to_mine(spark):

@@ -156,7 +156,9 @@ def mine_hard_negatives(
     blocks, parts = -(-n_rows // block_rows) or 1, -(-n_anchors // block_anchors) or 1
     zeros = F.array_repeat(F.lit(0).cast("bigint"), F.lit(length or 0) - F.size("vector"))
     vectors = vectors.withColumn("vector", F.concat("vector", zeros))
-    block, part = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts))
+    # Both sides of a meeting need keys of one type, or equal keys may go to different tasks.
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    part = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts)).cast("int")
     anchors = vectors.filter(is_anchor)
 
     def meet(anchors: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
