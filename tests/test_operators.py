@@ -15,7 +15,7 @@ from tradebook.operators.ledger import running_ledger
 from tradebook.operators.legs import build_legs
 from tradebook.operators.market import derive_cross_rates
 from tradebook.operators.rolling import trailing_aggregates
-from tradebook.operators.scan import hot_key_buckets, running_last, running_sums
+from tradebook.operators.scan import running_aggregates, running_last, time_slice
 from tradebook.operators.summary import filter_dust
 from tradebook.sinks.files import resolve_formats, write_table
 
@@ -40,26 +40,25 @@ def stream(spark):
     return spark.createDataFrame(_rows(600), "k long, seq long, ts timestamp_ntz, v double")
 
 
-def test_bucketed_running_sums_equal_plain_window(stream):
-    plain = running_sums(stream, ["k"], ["ts", "seq"], {"s": F.col("v")}, None)
-    bucketed, bkt = hot_key_buckets(stream, ["k"], "ts", "_b", rows_per_bucket=50)
-    assert bkt is not None
-    split = running_sums(bucketed, ["k"], ["ts", "seq"], {"s": F.col("v")}, bkt)
-    a = {r.seq: r.s for r in plain.collect()}
-    b = {r.seq: r.s for r in split.collect()}
-    assert a.keys() == b.keys()
-    for key in a:
-        assert (a[key] is None and b[key] is None) or abs(a[key] - b[key]) < 1e-9
+def test_running_aggregates_equal_plain_windows(stream):
+    value, order = F.col("v"), ["ts", "seq"]
+    specs = {"s": ("sum", value), "n": ("count", value), "lo": ("min", value), "hi": ("max", value)}
+    w = Window.partitionBy("k").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    plain = stream.select("seq", F.sum("v").over(w), F.count("v").over(w), F.min("v").over(w), F.max("v").over(w))
+    for seconds in (3600, 7 * 86_400, 1 << 40):
+        split = running_aggregates(stream, ["k"], order, specs, time_slice("ts", seconds)).select("seq", *specs)
+        assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
 
 
-def test_bucketed_running_last_equals_plain_window(stream):
-    plain = running_last(stream, ["k"], ["ts", "seq"], ["v"], None)
-    bucketed, bkt = hot_key_buckets(stream, ["k"], "ts", "_b", rows_per_bucket=40)
-    split = running_last(bucketed, ["k"], ["ts", "seq"], ["v"], bkt)
-    assert {r.seq: r.v for r in plain.collect()} == {r.seq: r.v for r in split.collect()}
+def test_running_last_equals_plain_window(stream):
+    w = Window.partitionBy("k").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    plain = {r.seq: r.v for r in stream.withColumn("v", F.last("v", ignorenulls=True).over(w)).collect()}
+    for seconds in (3600, 7 * 86_400):
+        split = running_last(stream, ["k"], ["ts", "seq"], ["v"], time_slice("ts", seconds))
+        assert {r.seq: r.v for r in split.collect()} == plain
 
 
-def test_ledger_with_split_hot_key_equals_unsplit(spark):
+def test_ledger_of_a_busy_account_equals_a_plain_loop(spark):
     rnd = random.Random(3)
     trades = []
     for i in range(400):
@@ -75,32 +74,39 @@ def test_ledger_with_split_hot_key_equals_unsplit(spark):
     )
     rates = spark.createDataFrame([], "ts timestamp_ntz, quote string, usd_rate double")
     legs = build_legs(df, rates)
-    a = {r.seq: (r.held_qty, r.realized_pnl, r.avg_buy_price) for r in running_ledger(legs).collect()}
-    b = {r.seq: (r.held_qty, r.realized_pnl, r.avg_buy_price) for r in running_ledger(legs, rows_per_bucket=30).collect()}
-    for key in a:
-        for x, y in zip(a[key], b[key]):
-            assert (x is None and y is None) or abs(x - y) < 1e-6
+    got = {r.seq: (r.held_qty, r.realized_pnl, r.avg_buy_price) for r in running_ledger(legs).collect()}
+    state = {}
+    for acct, seq, _, _, side, qty, price, *_ in sorted(trades, key=lambda t: (t[0], t[2], t[1])):
+        bought, paid, sold, gain = state.get(acct, (0.0, 0.0, 0.0, 0.0))
+        if side == "BUY":
+            bought, paid = bought + qty, paid + qty * price
+        else:
+            sold += qty
+            gain += (price - paid / bought) * qty if bought else 0.0
+        state[acct] = bought, paid, sold, gain
+        expected = (bought - sold if bought else None, gain, paid / bought if bought else None)
+        assert got[seq] == pytest.approx(expected)
 
 
 def test_rolling_example_excludes_left_edge(spark):
     rows = [(1, 1, T0, 1.0), (1, 2, T0 + timedelta(days=10), 2.0), (1, 3, T0 + timedelta(days=10), 4.0),
             (1, 4, T0 + timedelta(days=360), 8.0), (1, 5, T0 + timedelta(days=370), 16.0)]
     df = spark.createDataFrame(rows, "k long, seq long, ts timestamp_ntz, v double")
-    out = trailing_aggregates(df, ["k"], "ts", ["seq"], 360, {"s": ("sum", F.col("v")), "lo": ("min", F.col("v"))})
+    out = trailing_aggregates(df, ["k"], "ts", ["seq"], timedelta(days=360), {"s": ("sum", F.col("v")), "lo": ("min", F.col("v"))})
     got = [(r.s, r.lo) for r in out.orderBy("seq").collect()]
     assert got == [(1.0, 1.0), (3.0, 1.0), (7.0, 1.0), (14.0, 2.0), (24.0, 8.0)]
 
 
-def test_rolling_matches_brute_force(spark, stream):
+@pytest.mark.parametrize("duration", [timedelta(days=30), timedelta(days=3, hours=7), timedelta(seconds=4000)])
+def test_rolling_matches_brute_force(stream, duration):
     out = trailing_aggregates(
-        stream, ["k"], "ts", ["seq"], 30,
+        stream, ["k"], "ts", ["seq"], duration,
         {"s": ("sum", F.col("v")), "lo": ("min", F.col("v")), "hi": ("max", F.col("v")), "n": ("count", F.col("v"))},
-        rows_per_bucket=50,
     )
     rows = stream.collect()
     got = {r.seq: (r.s, r.lo, r.hi, r.n) for r in out.collect()}
     for r in rows:
-        window = [x.v for x in rows if x.k == r.k and (x.ts, x.seq) <= (r.ts, r.seq) and x.ts > r.ts - timedelta(days=30)]
+        window = [x.v for x in rows if x.k == r.k and (x.ts, x.seq) <= (r.ts, r.seq) and x.ts > r.ts - duration]
         vals = [v for v in window if v is not None]
         expect = (sum(vals) if vals else None, min(vals) if vals else None, max(vals) if vals else None, len(vals))
         g = got[r.seq]
@@ -110,21 +116,17 @@ def test_rolling_matches_brute_force(spark, stream):
 
 def test_asof_matches_brute_force(spark):
     rnd = random.Random(11)
-    facts = [("ETH", T0 + timedelta(seconds=rnd.randrange(0, 5000)), float(i)) for i in range(200)]
-    probes = [(i, "ETH" if i % 5 else "BTC", T0 + timedelta(seconds=rnd.randrange(0, 5000))) for i in range(150)]
+    facts = [("ETH", T0 + timedelta(seconds=rnd.randrange(0, 5_000_000)), float(i)) for i in range(200)]
+    probes = [(i, "ETH" if i % 5 else "BTC", T0 + timedelta(seconds=rnd.randrange(0, 5_000_000))) for i in range(150)]
     f = spark.createDataFrame(facts, "quote string, rate_ts timestamp_ntz, usd_rate double").dropDuplicates(["quote", "rate_ts"])
     p = spark.createDataFrame(probes, "pid long, quote string, ts timestamp_ntz")
-    for bucket_rows in (10**9, 20):
-        got = {
-            r.pid: (r.rate_ts, r.usd_rate)
-            for r in asof_latest(p, f, ["quote"], "ts", "rate_ts", ["usd_rate"], tolerance_seconds=600,
-                                 rows_per_bucket=bucket_rows).collect()
-        }
-        fl = f.collect()
-        for pid, q, ts in probes:
-            cands = [x for x in fl if x.quote == q and x.rate_ts <= ts and x.rate_ts >= ts - timedelta(seconds=600)]
-            best = max(cands, key=lambda x: x.rate_ts) if cands else None
-            assert got[pid] == ((best.rate_ts, best.usd_rate) if best else (None, None))
+    found = asof_latest(p, f, ["quote"], "ts", "rate_ts", ["usd_rate"], tolerance_seconds=90_000)
+    got = {r.pid: (r.rate_ts, r.usd_rate) for r in found.collect()}
+    fl = f.collect()
+    for pid, q, ts in probes:
+        cands = [x for x in fl if x.quote == q and x.rate_ts <= ts and x.rate_ts >= ts - timedelta(seconds=90_000)]
+        best = max(cands, key=lambda x: x.rate_ts) if cands else None
+        assert got[pid] == ((best.rate_ts, best.usd_rate) if best else (None, None))
 
 
 def test_cross_rates_product_and_compound(spark):
@@ -175,13 +177,12 @@ def test_export_formats(spark, tmp_path):
 def test_window_position_within_account(spark):
     from tradebook.operators.ledger import number_ledger_rows
 
-    rows = [(1, i, T0 + timedelta(seconds=i // 2), "C" if i % 2 else "A", 0) for i in range(50)]
+    rows = [(1, i, T0 + timedelta(days=i // 2), "C" if i % 2 else "A", 0) for i in range(50)]
     df = spark.createDataFrame(rows, "account_id long, seq long, ts timestamp_ntz, coin string, leg_rank int")
     a = {r.seq: r.position for r in number_ledger_rows(df).collect()}
-    b = {r.seq: r.position for r in number_ledger_rows(df, rows_per_bucket=7, row_bound=None).collect()}
     w = Window.partitionBy("account_id").orderBy("ts", "coin", "leg_rank", "seq")
     c = {r.seq: r.p for r in df.withColumn("p", F.row_number().over(w)).collect()}
-    assert a == b == c
+    assert a == c
 
 
 def test_rolling_with_hot_days_matches_brute_force(spark):
@@ -193,9 +194,8 @@ def test_rolling_with_hot_days_matches_brute_force(spark):
         rows.append((0, i, ts, None if rnd.random() < 0.1 else float(rnd.randrange(-20, 50))))
     df = spark.createDataFrame(rows, "k long, seq long, ts timestamp_ntz, v double")
     out = trailing_aggregates(
-        df, ["k"], "ts", ["seq"], 360,
+        df, ["k"], "ts", ["seq"], timedelta(days=360),
         {"s": ("sum", F.col("v")), "lo": ("min", F.col("v")), "hi": ("max", F.col("v"))},
-        rows_per_bucket=20,
     )
     got = {r.seq: (r.s, r.lo, r.hi) for r in out.collect()}
     for k, seq, ts, _ in rows:
@@ -211,7 +211,7 @@ def test_rolling_aggregate_names_and_forward_fill_default(spark):
 
     rows = [(1, 1, T0, None), (1, 2, T0 + timedelta(days=1), 5.0), (1, 3, T0 + timedelta(days=2), None)]
     df = spark.createDataFrame(rows, "k long, seq long, ts timestamp_ntz, v double")
-    out = rolling_aggregate(df, ["k"], "ts", "v", "max", 360, ["seq"])
+    out = rolling_aggregate(df, ["k"], "ts", "v", "max", timedelta(days=360), ["seq"])
     assert [r.v_roll_max for r in out.orderBy("seq").collect()] == [None, 5.0, 5.0]
-    filled = forward_fill(df, ["k"], ["ts", "seq"], ["v"], default=0.0, ts_col="ts")
+    filled = forward_fill(df, ["k"], ["ts", "seq"], ["v"], default=0.0)
     assert [r.v for r in filled.orderBy("seq").collect()] == [0.0, 5.0, 5.0]

@@ -3,7 +3,7 @@
 Legs of a key are ordered by (ts, leg_rank, seq). Cost basis is the volume-weighted
 average of all buys ever; sales never reduce or reset it. Realized gain accrues
 ``(sell_price - average buy price at that row) * sell_qty``. Both running stages use
-the bucketed scan of ``tradebook.operators.scan`` so a dominant account/coin does not
+the sliced scan of ``tradebook.operators.scan`` so a dominant account/coin does not
 serialize into a single task.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.operators.scan import DEFAULT_ROWS_PER_BUCKET, hot_key_buckets, running_sums
+from tradebook.operators.scan import running_aggregates, time_slice
 
 KEY = ("account_id", "coin")
 ORDER = ("ts", "leg_rank", "seq")
@@ -62,33 +62,28 @@ def split_by_side(legs: DataFrame) -> DataFrame:
     )
 
 
-def running_ledger(
-    legs: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, row_bound: int | None = None
-) -> DataFrame:
+def running_ledger(legs: DataFrame) -> DataFrame:
     """Ledger rows with running counts, totals, average prices, position and realized gain.
 
     Keeps ``leg_rank`` so later jobs can reuse the ledger order. ``position`` is added
     separately by ``number_ledger_rows``.
     """
     sided = split_by_side(legs)
-    bucketed, bkt = hot_key_buckets(sided, KEY, "ts", "_bkt", rows_per_bucket=rows_per_bucket, row_bound=row_bound)
-    stage1 = running_sums(
-        bucketed,
+    stage1 = running_aggregates(
+        sided,
         KEY,
         ORDER,
         {
-            "n_buys": F.when(F.col("side") == "BUY", F.lit(1)).otherwise(F.lit(0)),
-            "n_sells": F.when(F.col("side") == "SELL", F.lit(1)).otherwise(F.lit(0)),
-            "cum_buy_qty": F.col("buy_qty"),
-            "cum_buy_amount": F.col("buy_amount"),
-            "cum_sell_qty": F.col("sell_qty"),
-            "cum_sell_amount": F.col("sell_amount"),
+            "n_buys": ("count", F.when(F.col("side") == "BUY", 1)),
+            "n_sells": ("count", F.when(F.col("side") == "SELL", 1)),
+            "cum_buy_qty": ("sum", F.col("buy_qty")),
+            "cum_buy_amount": ("sum", F.col("buy_amount")),
+            "cum_sell_qty": ("sum", F.col("sell_qty")),
+            "cum_sell_amount": ("sum", F.col("sell_amount")),
         },
-        bkt,
+        time_slice("ts"),
     ).withColumns(
         {
-            "n_buys": F.col("n_buys").cast("long"),
-            "n_sells": F.col("n_sells").cast("long"),
             "cum_buy_amount": F.coalesce(F.col("cum_buy_amount"), F.lit(0.0)),
             "cum_sell_qty": F.coalesce(F.col("cum_sell_qty"), F.lit(0.0)),
             "cum_sell_amount": F.coalesce(F.col("cum_sell_amount"), F.lit(0.0)),
@@ -102,20 +97,16 @@ def running_ledger(
         }
     )
     term = (F.col("sell_price") - F.col("avg_buy_price")) * F.col("sell_qty")
-    stage2 = running_sums(stage1, KEY, ORDER, {"realized_pnl": term}, bkt)
-    out = stage2.withColumn("realized_pnl", F.coalesce(F.col("realized_pnl"), F.lit(0.0)))
-    return out.drop(bkt) if bkt else out
+    stage2 = running_aggregates(stage1, KEY, ORDER, {"realized_pnl": ("sum", term)}, time_slice("ts"))
+    return stage2.withColumn("realized_pnl", F.coalesce(F.col("realized_pnl"), F.lit(0.0)))
 
 
-def number_ledger_rows(
-    ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, row_bound: int | None = None
-) -> DataFrame:
-    """``position``: row number within the account by (ts, coin, leg_rank, seq), from 1."""
-    bucketed, bkt = hot_key_buckets(
-        ledger, ["account_id"], "ts", "_pbkt", rows_per_bucket=rows_per_bucket, row_bound=row_bound
-    )
-    numbered = running_sums(
-        bucketed, ["account_id"], ["ts", "coin", "leg_rank", "seq"], {"position": F.lit(1)}, bkt
+def number_ledger_rows(ledger: DataFrame, legs: DataFrame | None = None) -> DataFrame:
+    """``position``: row number within the account by (ts, coin, leg_rank, seq), from 1.
+
+    ``legs``, the rows that the ledger was computed from, are quicker to count than the ledger.
+    """
+    order = ["ts", "coin", "leg_rank", "seq"]
+    return running_aggregates(
+        ledger, ["account_id"], order, {"position": ("count", F.lit(1))}, time_slice("ts"), totals_of=legs
     )
-    out = numbered.withColumn("position", F.col("position").cast("long"))
-    return out.drop(bkt) if bkt else out

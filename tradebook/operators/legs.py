@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.session import bounded_broadcast
-
 TRADE_COLS = ("account_id", "seq", "ts", "pair", "side", "qty", "price", "filled", "total", "coin", "quote")
 LEG_COLS = (
     "account_id",
@@ -32,9 +30,6 @@ LEG_COLS = (
     "usd_rate",
 )
 
-# Token rules are a fixed handful of rows; broadcast only below this bound.
-MAX_RULE_ROWS = 100_000
-
 
 def redenominate(trades: DataFrame, rules: DataFrame) -> DataFrame:
     """Apply token swaps (old_coin -> new_coin at ``ratio`` old units per new unit).
@@ -42,10 +37,7 @@ def redenominate(trades: DataFrame, rules: DataFrame) -> DataFrame:
     qty and filled are divided by the ratio, price multiplied, the coin renamed and the
     pair rebuilt; total and the quote side are unchanged. Rules have no effective date.
     """
-    r = bounded_broadcast(
-        rules.select(F.col("old_coin").alias("_old"), F.col("new_coin").alias("_new"), F.col("ratio").alias("_ratio")),
-        MAX_RULE_ROWS,
-    )
+    r = rules.select(F.col("old_coin").alias("_old"), F.col("new_coin").alias("_new"), F.col("ratio").alias("_ratio"))
     j = trades.join(r, F.col("coin") == F.col("_old"), "left")
     hit = F.col("_old").isNotNull()
     return j.withColumns(
@@ -76,50 +68,46 @@ def build_legs(
     synthetic legs unpriced. The ranks order the leg classes at equal timestamps.
     Legs with a null coin are dropped.
     """
+    if synthetic_side == "flip":
+        implied_side = F.when(F.col("side") == "SELL", F.lit("BUY")).otherwise(F.lit("SELL"))
+    elif synthetic_side == "sell":
+        implied_side = F.lit("SELL")
+    else:
+        raise ValueError(f"unknown synthetic_side {synthetic_side!r}")
     usd_quoted = F.col("quote").isin(*usd_quotes)
-    real = trades.select(
-        "account_id",
-        "seq",
+    second_before = F.col("ts") - F.expr("INTERVAL 1 SECOND")
+    no_text = F.lit(None).cast("string")
+    real = F.struct(
         F.when(usd_quoted, F.lit(0)).otherwise(F.lit(rank_real_cross)).alias("leg_rank"),
         F.lit(False).alias("is_synthetic"),
-        "ts",
-        "coin",
-        "quote",
-        "pair",
-        "side",
-        "qty",
-        "price",
-        F.col("ts").alias("_rate_ts"),
+        F.col("ts").alias("ts"),
+        F.col("coin").alias("coin"),
+        F.col("quote").alias("quote"),
+        F.col("pair").alias("pair"),
+        F.col("side").alias("side"),
+        F.col("qty").alias("qty"),
+        F.col("price").alias("price"),
         F.when(~usd_quoted, F.col("quote")).alias("_rate_quote"),
     )
-    if synthetic_side == "flip":
-        flipped = F.when(F.col("side") == "SELL", F.lit("BUY")).otherwise(F.lit("SELL"))
-    elif synthetic_side == "sell":
-        flipped = F.lit("SELL")
-    else:
-        raise ValueError(f"unknown synthetic_side {synthetic_side!r}")
-    shifted = F.col("ts") - F.expr("INTERVAL 1 SECOND")
-    synthetic = trades.filter(F.col("quote").isNotNull() & ~F.col("quote").isin(*cash_quotes)).select(
-        "account_id",
-        "seq",
+    synthetic = F.struct(
         F.lit(rank_synthetic).alias("leg_rank"),
         F.lit(True).alias("is_synthetic"),
-        shifted.alias("ts"),
+        second_before.alias("ts"),
         F.col("quote").alias("coin"),
         F.lit("USDT").alias("quote"),
         F.concat(F.col("quote"), F.lit("USDT")).alias("pair"),
-        flipped.alias("side"),
+        implied_side.alias("side"),
         F.col("total").alias("qty"),
         F.lit(None).cast("double").alias("price"),
-        shifted.alias("_rate_ts"),
-        (F.col("quote") if price_synthetic else F.lit(None).cast("string")).alias("_rate_quote"),
+        (F.col("quote") if price_synthetic else no_text).alias("_rate_quote"),
     )
-    legs = real.unionByName(synthetic).filter(F.col("coin").isNotNull())
+    both = F.when(F.col("quote").isin(*cash_quotes), F.array(real)).otherwise(F.array(real, synthetic))
+    legs = trades.select("account_id", "seq", F.inline(both)).filter(F.col("coin").isNotNull())
     r = rates.select(F.col("ts").alias("_r_ts"), F.col("quote").alias("_r_quote"), F.col("usd_rate").alias("_rate"))
     # Legs that need no rate keep a null quote key: they never match, and their shuffle
     # hash still varies with the timestamp, so they do not pile into one partition.
     valued = legs.join(
-        r, (F.col("_rate_ts") == F.col("_r_ts")) & (F.col("_rate_quote") == F.col("_r_quote")), "left"
+        r, (F.col("ts") == F.col("_r_ts")) & (F.col("_rate_quote") == F.col("_r_quote")), "left"
     )
     usd_price = (
         F.when(F.col("leg_rank") == 0, F.col("price"))

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.session import bounded_broadcast
 from tradebook.sources.responses import latest_snapshot
 
 MARKET_COLS = ("pair", "coin", "quote", "last_price", "change_24h_pct", "derived")
-MAX_ROUTE_ROWS = 100_000
 
 
 def combine_changes(a, b, change: str):
@@ -27,7 +25,7 @@ def derive_cross_rates(snapshot: DataFrame, routes: DataFrame, change: str = "pr
 
     No row when a leg pair is missing or when coin+USDT is already listed.
     """
-    r = bounded_broadcast(routes.select("coin", "via"), MAX_ROUTE_ROWS)
+    r = routes.select("coin", "via")
     snap = snapshot.select("pair", "last_price", "change_24h_pct")
     leg1 = snap.select(F.col("pair").alias("_p1"), F.col("last_price").alias("_l1"), F.col("change_24h_pct").alias("_c1"))
     leg2 = snap.select(F.col("pair").alias("_p2"), F.col("last_price").alias("_l2"), F.col("change_24h_pct").alias("_c2"))

@@ -1,51 +1,25 @@
-"""Trailing time windows without sliding frames.
+"""Trailing time windows of any duration without sliding frames.
 
-For a row at time ``t`` on calendar day ``d`` the window holds the rows of the same key
-that come at or before it and have ``ts > t - days``. It splits exactly into
+Time is cut into tiles as long as the window. For a row at time ``t`` the window then consists of
 
-* C, rows of day ``d`` up to the current row: a running scan per (key, day);
-* M, all rows of days ``d - days + 1 .. d - 1``: a per-day table, windowed over at
-  most ``days`` day rows per key;
-* L, rows of day ``d - days`` later than ``t - days``: the suffix aggregate of that
-  day starting at its first row after ``t - days``, found by a strict as-of lookup.
+* the rows of its own tile up to the current row: a running scan forwards;
+* the rows of the tile before that are later than ``t - duration``: a running scan backwards, read at
+  the first such row, which an as-of scan finds.
 
-Spark's sliding RANGE frame re-aggregates its whole frame for every row (quadratic in
-the trades per window); here every part is a running scan, a small per-day window or
-an as-of scan, so the work grows as n log n and a dominant key is split into time
-buckets by the as-of scan.
+Spark's sliding RANGE frame re-aggregates its whole frame for every row, quadratic in the trades per
+window; here the work grows as n log n, and all three scans split a busy key into slices of time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.functions import epoch_micros, epoch_seconds
-from tradebook.operators.scan import DEFAULT_ROWS_PER_BUCKET, hot_key_buckets, running_aggregates, running_last
-
-MICROS_PER_DAY = 86_400_000_000
-
-_KINDS = ("sum", "count", "min", "max")
-
-
-def _partials(kind: str, x: Column, w=None):
-    """Mergeable partial aggregates of one kind: sum carries (sum, count)."""
-    def over(agg):
-        return agg.over(w) if w is not None else agg
-
-    if kind == "sum":
-        return [over(F.sum(x)), over(F.count(x))]
-    if kind == "count":
-        return [over(F.count(x))]
-    if kind == "min":
-        return [over(F.min(x))]
-    return [over(F.max(x))]
-
-
-def _suffixes(kind: str) -> list[str]:
-    return ["s", "n"] if kind == "sum" else ["v"]
+from tradebook.functions import epoch_micros
+from tradebook.operators.scan import WEEK_SECONDS, running_aggregates, running_last, time_slice
 
 
 def trailing_aggregates(
@@ -53,134 +27,55 @@ def trailing_aggregates(
     keys: Sequence[str],
     ts_col: str,
     tie_order: Sequence[str],
-    days: int,
+    duration: timedelta,
     aggs: dict[str, tuple[str, Column]],
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    row_bound: int | None = None,
 ) -> DataFrame:
-    """Add one column per ``aggs`` entry ``name -> (kind, expr)``, kind one of sum, count,
-    min, max, aggregated over the trailing ``days`` window ending at the current row
-    (rows at the same time count when they come earlier in ``tie_order``). Nulls are
-    skipped; sum, min and max are null when no value is present."""
-    if days < 1:
-        raise ValueError("days must be at least 1")
-    for kind, _ in aggs.values():
-        if kind not in _KINDS:
-            raise ValueError(f"unknown aggregate {kind!r}")
-    keys = list(keys)
-    names = list(aggs)
-    input_cols = list(df.columns)
-    base = df.withColumn("_day", F.floor(epoch_seconds(ts_col) / F.lit(86400)).cast("long")).withColumns(
-        {f"_x_{n}": e for n, (_, e) in aggs.items()}
-    )
-    asc = [F.col(ts_col).asc(), *[F.col(c).asc() for c in tie_order]]
-    desc = [F.col(ts_col).desc(), *[F.col(c).desc() for c in tie_order]]
-
-    def specs(prefix: str) -> dict[str, tuple[str, Column]]:
-        out = {}
-        for n in names:
-            kind = aggs[n][0]
-            x = F.col(f"_x_{n}")
-            if kind == "sum":
-                out[f"_{prefix}s_{n}"] = ("sum", x)
-                out[f"_{prefix}n_{n}"] = ("count", x)
-            else:
-                out[f"_{prefix}v_{n}"] = (kind, x)
-        return out
-
-    # C (today so far) and the per-day suffixes, as bucketed running scans per
-    # (key, day): a key with an extreme single-day volume is still split.
-    day_keys = [*keys, "_day"]
-    sec = epoch_seconds(ts_col)
-    fwd, fbkt = hot_key_buckets(
-        base, day_keys, ts_col, "_fbkt", rows_per_bucket=rows_per_bucket, row_bound=row_bound, value=sec
-    )
-    scanned = running_aggregates(fwd, day_keys, asc, specs("c"), fbkt)
-    scanned = scanned.drop(fbkt) if fbkt else scanned
-    rev, rbkt = hot_key_buckets(
-        scanned, day_keys, ts_col, "_rbkt", rows_per_bucket=rows_per_bucket, row_bound=row_bound, value=-sec
-    )
-    scanned = running_aggregates(rev, day_keys, desc, specs("s"), rbkt)
-    scanned = scanned.drop(rbkt) if rbkt else scanned
-
-    # M: per-day partials, then a frame over the previous days - 1 day rows of the key.
-    day_aggs = []
-    for n in names:
-        kind = aggs[n][0]
-        for sfx, c in zip(_suffixes(kind), _partials(kind, F.col(f"_x_{n}"))):
-            day_aggs.append(c.alias(f"_d{sfx}_{n}"))
-    per_day = base.groupBy(*keys, "_day").agg(*day_aggs)
-    w_mid = Window.partitionBy(*keys).orderBy("_day").rangeBetween(-(days - 1), -1)
-    mid_cols = []
-    for n in names:
-        kind = aggs[n][0]
-        if kind == "sum":
-            mid_cols += [F.sum(f"_ds_{n}").over(w_mid).alias(f"_ms_{n}"), F.sum(f"_dn_{n}").over(w_mid).alias(f"_mn_{n}")]
-        elif kind == "count":
-            mid_cols.append(F.sum(f"_dv_{n}").over(w_mid).alias(f"_mv_{n}"))
-        elif kind == "min":
-            mid_cols.append(F.min(f"_dv_{n}").over(w_mid).alias(f"_mv_{n}"))
-        else:
-            mid_cols.append(F.max(f"_dv_{n}").over(w_mid).alias(f"_mv_{n}"))
-    middle = per_day.select(*keys, "_day", *mid_cols)
-    with_mid = scanned.join(middle, [*keys, "_day"], "left")
-
-    # L: first row after t - days (strictly), via an as-of scan in descending time.
+    """Add one column per ``aggs`` entry ``name -> (kind, value)``, kind one of sum, count, min, max,
+    over the rows of the key later than ``duration`` ago, up to and including the current one.
+
+    Rows at the same time count when they come earlier in ``tie_order``, whose columns are numbers.
+    Nulls are skipped; sum, min and max are null when no value is present.
+    """
+    width = duration // timedelta(microseconds=1)
+    if width < 1:
+        raise ValueError("the window needs a duration")
+    keys, input_cols = list(keys), list(df.columns)
     micros = epoch_micros(ts_col)
-    suffix_fields = [F.col("_day").alias("day")] + [
-        F.col(f"_s{sfx}_{n}").alias(f"{sfx}_{n}") for n in names for sfx in _suffixes(aggs[n][0])
-    ]
-    tie = F.struct(*[(-F.col(c)).alias(c) for c in tie_order])
-    facts = with_mid.select(
-        *keys,
-        (-micros).alias("_o"),
-        F.lit(0).alias("_kind"),
-        tie.alias("_tie"),
-        F.struct(*suffix_fields).alias("_cand"),
+    tiled = df.withColumn("_tile", micros - F.pmod(micros, F.lit(width)))
+    tile_keys = [*keys, "_tile"]
+    week = time_slice(ts_col)
+    ascending = [F.col(c).asc() for c in (ts_col, *tie_order)]
+    descending = [F.col(c).desc() for c in (ts_col, *tie_order)]
+    so_far = {f"_f_{n}": spec for n, spec in aggs.items()}
+    from_here = {f"_b_{n}": spec for n, spec in aggs.items()}
+    scanned = running_aggregates(tiled, tile_keys, ascending, so_far, week)
+    facts = running_aggregates(tiled, tile_keys, descending, from_here, -week).select(
+        *tile_keys,
+        (-micros).alias("_back"),
+        F.lit(1).alias("_is_fact"),
+        F.struct(*[(-F.col(c)).alias(c) for c in tie_order]).alias("_tie"),
+        F.struct(*from_here).alias("_rest"),
     )
-    suffix_cols = set(specs("s"))
-    payload = [c for c in with_mid.columns if c not in suffix_cols]
-    probes = with_mid.select(
+    # A probe comes before the facts of its own time: the left edge isn't in the window.
+    probes = scanned.select(
         *keys,
-        (-(micros - F.lit(days * MICROS_PER_DAY)) - F.lit(1)).alias("_o"),
-        F.lit(1).alias("_kind"),
-        F.struct(*payload).alias("_p"),
-    )
-    facts = facts.withColumn("_p", F.lit(None).cast(probes.schema["_p"].dataType))
-    probes = probes.withColumn("_tie", F.lit(None).cast(facts.schema["_tie"].dataType)).withColumn(
-        "_cand", F.lit(None).cast(facts.schema["_cand"].dataType)
+        (F.col("_tile") - width).alias("_tile"),
+        (width - micros).alias("_back"),
+        F.lit(0).alias("_is_fact"),
+        F.struct(*input_cols, *so_far).alias("_row"),
     )
-    stream = facts.unionByName(probes)
-    bound = None if row_bound is None else 2 * row_bound
-    bucketed, bkt = hot_key_buckets(
-        stream, keys, ts_col, "_lbkt", rows_per_bucket=rows_per_bucket, row_bound=bound, value=F.col("_o")
-    )
-    carried = running_last(bucketed, keys, ["_o", "_kind", "_tie"], ["_cand"], bkt)
-    answered = carried.filter(F.col("_kind") == 1).select("_p.*", "_cand")
-    left_ok = F.col("_cand.day") == F.col("_day") - F.lit(days)
+    stream = probes.unionByName(facts, allowMissingColumns=True)
+    back_slice = F.floor(F.col("_back") / F.lit(WEEK_SECONDS * 1_000_000))
+    answered = running_last(stream, tile_keys, ["_back", "_is_fact", "_tie"], ["_rest"], back_slice)
+    answered = answered.filter("_is_fact = 0").select("_row.*", "_rest")
+
+    def merged(name: str, kind: str) -> Column:
+        now, earlier = F.col(f"_f_{name}"), F.col(f"_rest._b_{name}")
+        if kind in ("min", "max"):
+            return (F.least if kind == "min" else F.greatest)(now, earlier)
+        return F.coalesce(earlier + now, now, earlier)
 
-    final = {}
-    for n in names:
-        kind = aggs[n][0]
-        if kind == "sum":
-            lsum = F.when(left_ok, F.col(f"_cand.s_{n}"))
-            lcnt = F.when(left_ok, F.col(f"_cand.n_{n}"))
-            seen = F.col(f"_cn_{n}") + F.coalesce(F.col(f"_mn_{n}"), F.lit(0)) + F.coalesce(lcnt, F.lit(0))
-            total = (
-                F.coalesce(F.col(f"_cs_{n}"), F.lit(0.0))
-                + F.coalesce(F.col(f"_ms_{n}"), F.lit(0.0))
-                + F.coalesce(lsum, F.lit(0.0))
-            )
-            final[n] = F.when(seen > 0, total)
-        elif kind == "count":
-            final[n] = (
-                F.col(f"_cv_{n}") + F.coalesce(F.col(f"_mv_{n}"), F.lit(0)) + F.coalesce(F.when(left_ok, F.col(f"_cand.v_{n}")), F.lit(0))
-            )
-        else:
-            fn = F.least if kind == "min" else F.greatest
-            final[n] = fn(F.col(f"_cv_{n}"), F.col(f"_mv_{n}"), F.when(left_ok, F.col(f"_cand.v_{n}")))
-    out = answered.withColumns(final)
-    return out.select(*input_cols, *[n for n in names if n not in input_cols])
+    return answered.select(*input_cols, *[merged(n, kind).alias(n) for n, (kind, _) in aggs.items()])
 
 
 def rolling_aggregate(
@@ -189,10 +84,8 @@ def rolling_aggregate(
     ts_col: str,
     col: str,
     agg: str,
-    days: int,
+    duration: timedelta,
     tie_order: Sequence[str] = (),
-    **kwargs,
 ) -> DataFrame:
-    """One trailing aggregate of ``col`` per key, named ``<col>_roll_<agg>``; ``agg`` is
-    sum, count, min or max."""
-    return trailing_aggregates(df, keys, ts_col, tie_order, days, {f"{col}_roll_{agg}": (agg, F.col(col))}, **kwargs)
+    """One trailing aggregate of ``col`` per key, named ``<col>_roll_<agg>``; ``agg`` is sum, count, min or max."""
+    return trailing_aggregates(df, keys, ts_col, tie_order, duration, {f"{col}_roll_{agg}": (agg, F.col(col))})

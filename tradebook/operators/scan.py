@@ -1,21 +1,10 @@
 """Running (prefix) aggregates that stay parallel when one key holds a large share of rows.
 
-A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one task.
-Here a hot key's rows are cut into time buckets, each bucket is scanned locally, and the
-totals of earlier buckets are carried in:
-
-1. ``find_hot_keys`` counts rows per key (a partially aggregated group-by), picks the
-   keys above ``rows_per_bucket`` (at most ``max_hot_keys`` of them, the largest) and
-   cuts their time span into at most ``max_buckets`` equal slices. Other keys get
-   bucket 0. The bucket is monotone in time, so it respects any order that starts
-   with the timestamp. When no key is hot the scans are plain windows.
-2. ``running_sums`` / ``running_last`` run the window per (key, bucket), aggregate each
-   bucket once, scan the bucket totals per key (a few rows per key) and join the
-   carried-in totals back. Only hot keys have more than one bucket, so the carry table
-   holds at most ``max_hot_keys * max_buckets`` rows and is broadcast by construction.
-
-No rows are dropped or capped: keys beyond ``max_hot_keys`` are still computed exactly,
-they are just not split.
+A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one task. Here a key's
+rows are cut into slices of fixed length along the order, a week by default. The window runs within
+each slice, every slice is summed up once, and the totals of a key's earlier slices are added by a
+join on key and slice. A busy key thus spreads over as many tasks as it has active slices, and the
+window over the totals sees one row per slice. Keys must not be null.
 """
 
 from __future__ import annotations
@@ -27,270 +16,98 @@ from pyspark.sql import functions as F
 
 from tradebook.functions import epoch_seconds
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 1024
-DEFAULT_MAX_BUCKETS = 1024
+WEEK_SECONDS = 7 * 86_400
 
+_LOCAL = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+_MERGED = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
-def find_hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts_col: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-    value: Column | None = None,
-) -> DataFrame | None:
-    """The keys holding more than ``rows_per_bucket`` rows (at most ``max_hot_keys``,
-    the largest), with their slice count and time span; None when there are none.
 
-    Runs one partially aggregated job whose result is at most ``max_hot_keys`` rows,
-    so the plan can fall back to a plain window when nothing is hot. ``value``, a
-    numeric column increasing with the scan order, replaces the timestamp's seconds.
-    """
-    sec = epoch_seconds(ts_col) if value is None else value
-    stats = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_hk_n"), F.min(sec).alias("_hk_lo"), F.max(sec).alias("_hk_hi"))
-        .filter(F.col("_hk_n") > rows_per_bucket)
-        .orderBy(F.desc("_hk_n"))
-        .limit(max_hot_keys)
-        .select(
-            *keys,
-            F.least(F.lit(max_buckets), F.ceil(F.col("_hk_n") / F.lit(rows_per_bucket))).alias("_hk_nb"),
-            "_hk_lo",
-            "_hk_hi",
-        )
-    )
-    rows = stats.collect()
-    if not rows:
-        return None
-    return df.sparkSession.createDataFrame(rows, stats.schema)
+def _combined(kind: str, carried: Column, local: Column) -> Column:
+    if kind == "min":
+        return F.least(carried, local)
+    if kind == "max":
+        return F.greatest(carried, local)
+    return F.coalesce(carried + local, carried, local)
 
 
-def assign_buckets(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts_col: str,
-    hot: DataFrame,
-    bucket_col: str = "_bkt",
-    value: Column | None = None,
-) -> DataFrame:
-    """Add ``bucket_col``: a time slice index for hot keys, 0 for all other keys."""
-    sec = epoch_seconds(ts_col) if value is None else value
-    # ``hot`` holds at most max_hot_keys rows by construction.
-    joined = df.join(F.broadcast(hot), list(keys), "left")
-    slice_index = F.floor(
-        (sec - F.col("_hk_lo")) * F.col("_hk_nb") / (F.col("_hk_hi") - F.col("_hk_lo") + F.lit(1))
-    )
-    return joined.withColumn(bucket_col, F.coalesce(slice_index, F.lit(0)).cast("int")).drop(
-        "_hk_nb", "_hk_lo", "_hk_hi"
-    )
+def time_slice(ts: str | Column, seconds: int = WEEK_SECONDS) -> Column:
+    """The slice of a time; it grows with the time, and nulls come first as in an ascending order."""
+    return F.coalesce(F.floor(epoch_seconds(ts) / seconds), F.lit(-(1 << 40)))
 
 
-def hot_key_buckets(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts_col: str,
-    bucket_col: str = "_bkt",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-    row_bound: int | None = None,
-    value: Column | None = None,
-) -> tuple[DataFrame, str | None]:
-    """(df, bucket column or None): buckets are added only when some key is hot.
+def _within(keys: Sequence[str], order: Sequence[str | Column]):
+    return Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    ``row_bound``, a proven upper bound on the rows of ``df`` (for example from file
-    metadata), skips the check when no key could exceed ``rows_per_bucket``.
-    """
-    if row_bound is not None and row_bound <= rows_per_bucket:
-        return df, None
-    hot = find_hot_keys(df, keys, ts_col, rows_per_bucket, max_hot_keys, max_buckets, value)
-    if hot is None:
-        return df, None
-    return assign_buckets(df, keys, ts_col, hot, bucket_col, value), bucket_col
+
+def _carried(totals: DataFrame, keys: Sequence[str], aggregates: list[Column]) -> DataFrame:
+    """Aggregates over the earlier slices of each key, for every slice that has any."""
+    return totals.select(*keys, "_slice", *aggregates, F.lag("_slice").over(_by_slice(keys)).alias("_earlier")).filter(
+        F.col("_earlier").isNotNull()
+    ).drop("_earlier")
 
 
-def _carry_window(keys: Sequence[str], bucket_col: str):
-    return Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+def _by_slice(keys: Sequence[str]):
+    return Window.partitionBy(*keys).orderBy("_slice")
 
 
-def running_sums(
+def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    values: dict[str, Column],
-    bucket_col: str | None = "_bkt",
+    specs: dict[str, tuple[str, Column]],
+    slices: Column,
+    totals_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Add one column per ``values`` entry: its SQL ``SUM`` over all rows of the key up to
-    and including the current row in ``order`` (null while no non-null value was seen).
+    """Add the running ``sum``, ``count`` (of non-null values), ``min`` or ``max`` of each key, up to and
+    including the current row in ``order``; ``specs`` maps a name to (kind, value).
 
-    ``df`` must carry ``bucket_col`` (see ``hot_key_buckets``); with ``bucket_col=None``
-    it is a plain running window. Keys must not be null.
+    Sum, min and max are null while no value was seen. ``slices`` must not fall along ``order``.
+    ``totals_of``, a table with the same rows, can spare computing ``df`` twice.
     """
     keys = list(keys)
-    names = list(values)
-    if bucket_col is None:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumns({n: F.sum(e).over(w) for n, e in values.items()})
-    d = df.withColumns({f"_v_{n}": e for n, e in values.items()})
-    w_local = Window.partitionBy(*keys, bucket_col).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    unknown = {kind for kind, _ in specs.values()} - set(_LOCAL)
+    if unknown:
+        raise ValueError(f"unknown running aggregates {sorted(unknown)}")
+    values = {"_slice": slices, **{f"_v_{n}": value for n, (_, value) in specs.items()}}
+    sliced = df.withColumns(values)
+    local = sliced.withColumns({f"_l_{n}": _LOCAL[k](f"_v_{n}").over(_within(keys, order)) for n, (k, _) in specs.items()})
+    totals = (sliced if totals_of is None else totals_of.withColumns(values)).groupBy(*keys, "_slice").agg(
+        *[_LOCAL[k](f"_v_{n}").alias(f"_t_{n}") for n, (k, _) in specs.items()]
     )
-    local_cols = {}
-    for n in names:
-        local_cols[f"_ls_{n}"] = F.sum(f"_v_{n}").over(w_local)
-        local_cols[f"_lc_{n}"] = F.count(f"_v_{n}").over(w_local)
-    local = d.withColumns(local_cols)
-
-    totals = d.groupBy(*keys, bucket_col).agg(
-        F.count(F.lit(1)).alias("_t_rows"),
-        *[F.sum(f"_v_{n}").alias(f"_ts_{n}") for n in names],
-        *[F.count(f"_v_{n}").alias(f"_tc_{n}") for n in names],
+    before = _by_slice(keys).rowsBetween(Window.unboundedPreceding, -1)
+    carried = _carried(totals, keys, [_MERGED[k](f"_t_{n}").over(before).alias(f"_c_{n}") for n, (k, _) in specs.items()])
+    return (
+        local.join(carried, [*keys, "_slice"], "left")
+        .withColumns({n: _combined(k, F.col(f"_c_{n}"), F.col(f"_l_{n}")) for n, (k, _) in specs.items()})
+        .drop("_slice", *[f"_{part}_{n}" for part in "vlc" for n in specs])
     )
-    w_carry = _carry_window(keys, bucket_col)
-    carry = (
-        totals.select(
-            *keys,
-            bucket_col,
-            F.sum("_t_rows").over(w_carry).alias("_c_rows"),
-            *[F.sum(f"_ts_{n}").over(w_carry).alias(f"_cs_{n}") for n in names],
-            *[F.sum(f"_tc_{n}").over(w_carry).alias(f"_cc_{n}") for n in names],
-        )
-        .filter(F.col("_c_rows").isNotNull())
-        .drop("_c_rows")
-    )
-    # Only buckets after a key's first have a carry: hot keys only, bounded size.
-    out = local.join(F.broadcast(carry), [*keys, bucket_col], "left")
-    result = {}
-    for n in names:
-        seen = F.coalesce(F.col(f"_cc_{n}"), F.lit(0)) + F.col(f"_lc_{n}")
-        total = F.when(
-            F.col(f"_cs_{n}").isNull(), F.col(f"_ls_{n}")
-        ).otherwise(F.col(f"_cs_{n}") + F.coalesce(F.col(f"_ls_{n}"), F.lit(0)))
-        result[n] = F.when(seen > 0, total)
-    drop = [c for n in names for c in (f"_v_{n}", f"_ls_{n}", f"_lc_{n}", f"_cs_{n}", f"_cc_{n}")]
-    return out.withColumns(result).drop(*drop)
 
 
 def running_last(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    cols: Sequence[str],
-    bucket_col: str | None = "_bkt",
-) -> DataFrame:
-    """Replace each of ``cols`` by its last non-null value up to and including the current
-    row of the key in ``order`` (forward fill). Used for as-of lookups and carried state.
-
-    ``order`` must be column names; ``df`` must carry ``bucket_col`` unless it is None.
-    """
-    keys = list(keys)
-    cols = list(cols)
-    if bucket_col is None:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
-    w_local = Window.partitionBy(*keys, bucket_col).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = df.withColumns({f"_ll_{c}": F.last(c, ignorenulls=True).over(w_local) for c in cols})
-    ordkey = F.struct(*order)
-    totals = df.groupBy(*keys, bucket_col).agg(
-        F.count(F.lit(1)).alias("_t_rows"),
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), ordkey)).alias(f"_tl_{c}") for c in cols],
-    )
-    w_carry = _carry_window(keys, bucket_col)
-    carry = (
-        totals.select(
-            *keys,
-            bucket_col,
-            F.sum("_t_rows").over(w_carry).alias("_c_rows"),
-            *[F.last(f"_tl_{c}", ignorenulls=True).over(w_carry).alias(f"_cl_{c}") for c in cols],
-        )
-        .filter(F.col("_c_rows").isNotNull())
-        .drop("_c_rows")
-    )
-    out = local.join(F.broadcast(carry), [*keys, bucket_col], "left")
-    filled = {c: F.coalesce(F.col(f"_ll_{c}"), F.col(f"_cl_{c}")) for c in cols}
-    return out.withColumns(filled).drop(*[f"_ll_{c}" for c in cols], *[f"_cl_{c}" for c in cols])
-
-
-def running_aggregates(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    specs: dict[str, tuple[str, Column]],
-    bucket_col: str | None = "_bkt",
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], slices: Column
 ) -> DataFrame:
-    """Running ``sum``, ``count`` (of non-null values), ``min`` or ``max`` per key up to and
-    including the current row in ``order``; ``specs`` maps output name -> (kind, expr).
-
-    Same bucketing rules as ``running_sums``: with ``bucket_col`` the window runs per
-    (key, bucket) and the totals of earlier buckets are carried in from a bounded
-    broadcast table. ``order`` may hold descending columns when the bucket index grows
-    along that order.
-    """
-    keys = list(keys)
-    names = list(specs)
-    fns = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
-    for kind, _ in specs.values():
-        if kind not in fns:
-            raise ValueError(f"unknown running aggregate {kind!r}")
-    part = keys + ([bucket_col] if bucket_col else [])
-    w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = df.withColumns({f"_ra_v_{n}": e for n, (_, e) in specs.items()})
-    local = d.withColumns({f"_ra_l_{n}": fns[k](f"_ra_v_{n}").over(w_local) for n, (k, _) in specs.items()})
-    if bucket_col is None:
-        return local.withColumns({n: F.col(f"_ra_l_{n}") for n in names}).drop(
-            *[f"_ra_v_{n}" for n in names], *[f"_ra_l_{n}" for n in names]
-        )
-    totals = d.groupBy(*keys, bucket_col).agg(
-        F.count(F.lit(1)).alias("_ra_rows"), *[fns[k](f"_ra_v_{n}").alias(f"_ra_t_{n}") for n, (k, _) in specs.items()]
+    """Replace each of ``cols`` by its last non-null value up to and including the current row in ``order``."""
+    keys, cols = list(keys), list(cols)
+    sliced = df.withColumn("_slice", slices)
+    local = sliced.withColumns({f"_l_{c}": F.last(c, ignorenulls=True).over(_within(keys, order)) for c in cols})
+    totals = sliced.groupBy(*keys, "_slice").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_t_{c}") for c in cols]
     )
-    w_carry = _carry_window(keys, bucket_col)
-    roll = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
-    carry = (
-        totals.select(
-            *keys,
-            bucket_col,
-            F.sum("_ra_rows").over(w_carry).alias("_ra_c_rows"),
-            *[roll[k](f"_ra_t_{n}").over(w_carry).alias(f"_ra_c_{n}") for n, (k, _) in specs.items()],
-        )
-        .filter(F.col("_ra_c_rows").isNotNull())
-        .drop("_ra_c_rows")
+    before = _by_slice(keys).rowsBetween(Window.unboundedPreceding, -1)
+    carried = _carried(totals, keys, [F.last(f"_t_{c}", ignorenulls=True).over(before).alias(f"_c_{c}") for c in cols])
+    return (
+        local.join(carried, [*keys, "_slice"], "left")
+        .withColumns({c: F.coalesce(f"_l_{c}", f"_c_{c}") for c in cols})
+        .drop("_slice", *[f"_{part}_{c}" for part in "lc" for c in cols])
     )
-    out = local.join(F.broadcast(carry), [*keys, bucket_col], "left")
-    result = {}
-    for n, (k, _) in specs.items():
-        lo, ca = F.col(f"_ra_l_{n}"), F.col(f"_ra_c_{n}")
-        if k in ("sum", "count"):
-            result[n] = F.when(ca.isNull(), lo).when(lo.isNull(), ca).otherwise(ca + lo)
-        elif k == "min":
-            result[n] = F.least(lo, ca)
-        else:
-            result[n] = F.greatest(lo, ca)
-    drop = [c for n in names for c in (f"_ra_v_{n}", f"_ra_l_{n}", f"_ra_c_{n}")]
-    return out.withColumns(result).drop(*drop)
 
 
 def forward_fill(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    cols: Sequence[str],
-    default=None,
-    ts_col: str | None = None,
-    row_bound: int | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], default=None
 ) -> DataFrame:
-    """Carry each column's last non-null value forward within each key, with an optional
-    ``default`` for leading nulls. Hot keys are split by time when ``ts_col`` is given."""
-    bkt = None
-    if ts_col is not None:
-        df, bkt = hot_key_buckets(df, keys, ts_col, "_ffbkt", row_bound=row_bound)
-    out = running_last(df, keys, order, cols, bkt)
-    if bkt:
-        out = out.drop(bkt)
+    """Carry each column's last non-null value forward within each key; the first of ``order`` is a time.
+    ``default`` takes the place of leading nulls."""
+    out = running_last(df, keys, order, cols, time_slice(order[0]))
     if default is not None:
         out = out.withColumns({c: F.coalesce(F.col(c), F.lit(default)) for c in cols})
     return out

@@ -1,7 +1,6 @@
 """Shared building blocks of the jobs, built lazily from one data folder.
 
-Each attribute is a lazy DataFrame plan; reading an attribute runs nothing except the
-bounded row checks on the small rule tables.
+Each attribute is a lazy DataFrame plan; only ``legs`` are written when first read.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from tradebook.operators.legs import TRADE_COLS, build_legs, redenominate
 from tradebook.operators.ledger import number_ledger_rows, running_ledger
 from tradebook.operators.market import build_market_table
-from tradebook.operators.scan import DEFAULT_ROWS_PER_BUCKET
 from tradebook.sources.deposits import convert_deposits, read_deposits
 from tradebook.sources.manual import ingest_manual_trades
 from tradebook.sources.orders import current_orders, exclude_coins, executed_orders
@@ -31,7 +29,6 @@ class Inputs:
         self,
         spark: SparkSession,
         root: str,
-        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
         accounts: DataFrame | None = None,
         exported_until: str | None = None,
         orders: DataFrame | None = None,
@@ -42,7 +39,6 @@ class Inputs:
         order table (for example one maintained by a stream)."""
         self.spark = spark
         self.root = root
-        self.rows_per_bucket = rows_per_bucket
         self.accounts = accounts
         self.exported_until = exported_until
         self._orders = orders
@@ -62,22 +58,6 @@ class Inputs:
             df = df.join(self.accounts.select("account_id").distinct(), "account_id", "left_semi")
         return df
 
-    # Size bounds -----------------------------------------------------------------
-    @cached_property
-    def trade_row_bound(self) -> int:
-        """Upper bound on trade rows: export plus manual rows, counted from Parquet
-        metadata without reading column data (or the supplied order table's rows)."""
-        orders = self._orders if self._orders is not None else self.raw("order_history")
-        return orders.count() + self.raw("manual_trades").count()
-
-    @cached_property
-    def leg_row_bound(self) -> int:
-        """Each trade gives at most two legs."""
-        return 2 * self.trade_row_bound
-
-    def can_have_hot_keys(self) -> bool:
-        return self.leg_row_bound > self.rows_per_bucket
-
     # Orders -------------------------------------------------------------------
     @cached_property
     def orders(self) -> DataFrame:
@@ -145,18 +125,18 @@ class Inputs:
     @cached_property
     def legs(self) -> DataFrame:
         """Valued legs, written once to the shared folder. Most jobs read them in several
-        branches (hot-key checks, running scans, per-day tables, as-of streams), which
+        branches (running scans, slice totals, as-of streams), which
         then scan compact files instead of recomputing the order versions and rates."""
         return materialize(self.spark, build_legs(self.report_trades, self.rates), "legs")
 
     @cached_property
     def ledger(self) -> DataFrame:
         """Running ledger with ``leg_rank`` kept (no ``position``)."""
-        return running_ledger(self.legs, self.rows_per_bucket, self.leg_row_bound)
+        return running_ledger(self.legs)
 
     @cached_property
     def numbered_ledger(self) -> DataFrame:
-        return number_ledger_rows(self.ledger, self.rows_per_bucket, self.leg_row_bound)
+        return number_ledger_rows(self.ledger, self.legs)
 
     def cross_quoted_keys(self) -> DataFrame:
         """Distinct (ts, quote) of executed non-EUR current orders quoted in neither USD nor USDT."""

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebook.operators.legs import TRADE_COLS, build_legs
 from tradebook.operators.rolling import trailing_aggregates
-from tradebook.operators.scan import hot_key_buckets, running_last
+from tradebook.operators.scan import running_last, time_slice
 from tradebook.operators.summary import attach_quotes
 from tradebook.plans.inputs import Inputs
 from tradebook.session import materialize
 from tradebook.sources.orders import exclude_coins, executed_orders
 from tradebook.sources.responses import latest_snapshot
 
+#: The report looks back 360 days.
+YEAR = timedelta(days=360)
+
 TRAILING_COLS = (
     "account_id", "seq", "is_synthetic", "ts", "pair", "side", "coin", "qty", "price", "quote", "usd_price", "usd_amount",
     "roll_buy_price", "roll_buy_qty", "first_buy_ts", "last_buy_ts",
@@ -38,28 +43,20 @@ def trailing_legs(inputs: Inputs) -> DataFrame:
     return materialize(inputs.spark, legs, "trailing_legs")
 
 
-def trailing_ledger_rows(
-    legs: DataFrame, days: int = 360, rows_per_bucket: int | None = None, row_bound: int | None = None
-) -> DataFrame:
-    """Per leg, trailing same-side statistics, then every column carried forward.
-
-    ``row_bound`` (a proven upper bound on the legs) lets the scans skip hot-key checks.
-    """
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
+def trailing_ledger_rows(legs: DataFrame, duration: timedelta = YEAR) -> DataFrame:
+    """Per leg, trailing same-side statistics, then every column carried forward."""
     stats = trailing_aggregates(
         legs,
         ["account_id", "coin", "side"],
         "ts",
         ["leg_rank", "seq"],
-        days,
+        duration,
         {
             "_amt": ("sum", F.col("usd_amount")),
             "_qty": ("sum", F.col("qty")),
             "_first": ("min", F.col("ts")),
             "_last": ("max", F.col("ts")),
         },
-        row_bound=row_bound,
-        **kwargs,
     )
     price = F.try_divide(F.col("_amt"), F.col("_qty"))
     buy = F.col("side") == "BUY"
@@ -77,22 +74,20 @@ def trailing_ledger_rows(
         F.when(sell, F.col("_last")).alias("last_sell_ts"),
         F.when(buy, F.lit(0)).otherwise(F.lit(1)).alias("_side_o"),
     )
-    bucketed, bkt = hot_key_buckets(sided, ["account_id", "coin"], "ts", "_tbkt", row_bound=row_bound, **kwargs)
     order = ["ts", "_side_o", "leg_rank", "seq"]
-    filled = running_last(bucketed, ["account_id", "coin"], order, list(FILLED_COLS), bkt)
-    return filled.drop(bkt) if bkt else filled
+    return running_last(sided, ["account_id", "coin"], order, list(FILLED_COLS), time_slice("ts"))
 
 
-def trailing_ledger(spark: SparkSession, root: str, days: int = 360) -> DataFrame:
+def trailing_ledger(spark: SparkSession, root: str, duration: timedelta = YEAR) -> DataFrame:
     inputs = Inputs(spark, root)
-    return trailing_ledger_rows(trailing_legs(inputs), days, row_bound=inputs.leg_row_bound).select(*TRAILING_COLS)
+    return trailing_ledger_rows(trailing_legs(inputs), duration).select(*TRAILING_COLS)
 
 
-def trailing_report(spark: SparkSession, root: str, days: int = 360) -> DataFrame:
+def trailing_report(spark: SparkSession, root: str, duration: timedelta = YEAR) -> DataFrame:
     """Last trailing row per account and coin with a listed USDT pair, with balance,
     invested amount and gross value (gross purchases times the last price)."""
     inputs = Inputs(spark, root)
-    rows = trailing_ledger_rows(trailing_legs(inputs), days, row_bound=inputs.leg_row_bound)
+    rows = trailing_ledger_rows(trailing_legs(inputs), duration)
     roll_cols = [c for c in REPORT_COLS if c.startswith(("roll_", "first_", "last_")) and c != "last_price"]
     last = rows.groupBy("account_id", "coin").agg(
         F.max_by(F.struct(*roll_cols), F.struct("ts", "_side_o", "leg_rank", "seq")).alias("l")
@@ -114,7 +109,7 @@ def trailing_report(spark: SparkSession, root: str, days: int = 360) -> DataFram
     return out.select(*REPORT_COLS)
 
 
-def rolling_usd_volume_360d(spark: SparkSession, root: str, days: int = 360) -> DataFrame:
+def rolling_usd_volume_360d(spark: SparkSession, root: str, duration: timedelta = YEAR) -> DataFrame:
     """Trailing sum, min and max of leg USD amounts per account and coin."""
     inputs = Inputs(spark, root)
     legs = inputs.legs
@@ -123,13 +118,12 @@ def rolling_usd_volume_360d(spark: SparkSession, root: str, days: int = 360) ->
         ["account_id", "coin"],
         "ts",
         ["leg_rank", "seq"],
-        days,
+        duration,
         {
             "usd_amount_roll_sum": ("sum", F.col("usd_amount")),
             "usd_amount_roll_min": ("min", F.col("usd_amount")),
             "usd_amount_roll_max": ("max", F.col("usd_amount")),
         },
-        row_bound=inputs.leg_row_bound,
     )
     return out.select(
         "account_id", "seq", "is_synthetic", "ts", "coin", "usd_amount_roll_sum", "usd_amount_roll_min", "usd_amount_roll_max"

@@ -1,4 +1,4 @@
-"""Session helpers: building a session, locating shared work folders, bounded broadcasts."""
+"""Session helpers: building a session, locating shared work folders, writing intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,17 +57,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tradebook/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned unchanged
-    so the planner falls back to a shuffle join (or AQE decides at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder under the shared folder and
     read it back.
