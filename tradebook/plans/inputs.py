@@ -31,16 +31,18 @@ class Inputs:
         root: str,
         accounts: DataFrame | None = None,
         exported_until: str | None = None,
+        entered_until: str | None = None,
         orders: DataFrame | None = None,
     ):
         """``accounts`` (a DataFrame with ``account_id``) restricts the account-owned
         tables to those accounts; ``exported_until`` keeps only export rows made at or
-        before that time (the state of an earlier run). ``orders`` replaces the current
+        before that time (the state of an earlier run), ``entered_until`` manual entries alike.
+        ``orders`` replaces the current
         order table (for example one maintained by a stream)."""
         self.spark = spark
         self.root = root
         self.accounts = accounts
-        self.exported_until = exported_until
+        self.known_until = {"order_history": ("exported_at", exported_until), "manual_trades": ("entered_at", entered_until)}
         self._orders = orders
         self._raw: dict[str, DataFrame] = {}
 
@@ -52,8 +54,9 @@ class Inputs:
 
     def _read(self, name: str) -> DataFrame:
         df = read_raw(self.spark, self.root, name)
-        if name == "order_history" and self.exported_until is not None:
-            df = df.filter(F.col("exported_at") <= F.lit(self.exported_until).cast("timestamp_ntz"))
+        known_at, until = self.known_until.get(name, (None, None))
+        if until is not None:
+            df = df.filter(F.col(known_at) <= F.lit(until).cast("timestamp_ntz"))
         if self.accounts is not None and name in ("order_history", "manual_trades", "deposit_history"):
             df = df.join(self.accounts.select("account_id").distinct(), "account_id", "left_semi")
         return df

@@ -92,6 +92,21 @@ BRIDGE_ROUTES = _schema(
     ("via", StringType()),
 )
 
+TRADE_FEES = _schema(
+    ("fill_id", LongType()),
+    ("order_id", LongType()),
+    ("fee", DoubleType()),
+    ("fee_coin", StringType()),
+)
+
+DAILY_TICKERS = _schema(
+    ("snapshot_id", LongType()),
+    ("snapshot_at", TimestampNTZType()),
+    ("pair", StringType()),
+    ("last_price", DoubleType()),
+    ("change_24h_pct", DoubleType()),
+)
+
 RAW_TABLES = {
     "order_history": ORDER_HISTORY,
     "manual_trades": MANUAL_TRADES,
@@ -101,6 +116,8 @@ RAW_TABLES = {
     "listing_pages": LISTING_PAGES,
     "token_rules": TOKEN_RULES,
     "bridge_routes": BRIDGE_ROUTES,
+    "trade_fees": TRADE_FEES,
+    "daily_tickers": DAILY_TICKERS,
 }
 
 __all__ = ["RAW_TABLES"]
