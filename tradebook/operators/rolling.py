@@ -57,16 +57,12 @@ def trailing_aggregates(
         F.struct(*from_here).alias("_rest"),
     )
     # A probe comes before the facts of its own time: the left edge isn't in the window.
-    probes = scanned.select(
-        *keys,
-        (F.col("_tile") - width).alias("_tile"),
-        (width - micros).alias("_back"),
-        F.lit(0).alias("_is_fact"),
-        F.struct(*input_cols, *so_far).alias("_row"),
-    )
+    probe = [*keys, (F.col("_tile") - width).alias("_tile"), (width - micros).alias("_back"), F.lit(0).alias("_is_fact")]
+    probes = scanned.select(*probe, F.struct(*input_cols, *so_far).alias("_row"))
     stream = probes.unionByName(facts, allowMissingColumns=True)
+    without_rows = tiled.select(*probe).unionByName(facts, allowMissingColumns=True)
     back_slice = F.floor(F.col("_back") / F.lit(WEEK_SECONDS * 1_000_000))
-    answered = running_last(stream, tile_keys, ["_back", "_is_fact", "_tie"], ["_rest"], back_slice)
+    answered = running_last(stream, tile_keys, ["_back", "_is_fact", "_tie"], ["_rest"], back_slice, without_rows)
     answered = answered.filter("_is_fact = 0").select("_row.*", "_rest")
 
     def merged(name: str, kind: str) -> Column:

@@ -84,19 +84,30 @@ def running_aggregates(
 
 
 def running_last(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], slices: Column
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cols: Sequence[str],
+    slices: Column,
+    totals_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace each of ``cols`` by its last non-null value up to and including the current row in ``order``."""
+    """Replace each of ``cols`` by its last non-null value up to and including the current row in ``order``.
+
+    ``totals_of``, a table with the same rows as far as used here, can spare computing ``df`` twice.
+    """
     keys, cols = list(keys), list(cols)
-    sliced = df.withColumn("_slice", slices)
-    local = sliced.withColumns({f"_l_{c}": F.last(c, ignorenulls=True).over(_within(keys, order)) for c in cols})
-    totals = sliced.groupBy(*keys, "_slice").agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_t_{c}") for c in cols]
-    )
+
+    def locally(rows: DataFrame) -> DataFrame:
+        last = {f"_l_{c}": F.last(c, ignorenulls=True).over(_within(keys, order)) for c in cols}
+        return rows.withColumn("_slice", slices).withColumns(last)
+
+    follower = F.lead(F.lit(1)).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    ends = locally(df if totals_of is None else totals_of).withColumn("_follower", follower).filter("_follower IS NULL")
     before = _by_slice(keys).rowsBetween(Window.unboundedPreceding, -1)
-    carried = _carried(totals, keys, [F.last(f"_t_{c}", ignorenulls=True).over(before).alias(f"_c_{c}") for c in cols])
+    carried = _carried(ends, keys, [F.last(f"_l_{c}", ignorenulls=True).over(before).alias(f"_c_{c}") for c in cols])
     return (
-        local.join(carried, [*keys, "_slice"], "left")
+        locally(df)
+        .join(carried, [*keys, "_slice"], "left")
         .withColumns({c: F.coalesce(f"_l_{c}", f"_c_{c}") for c in cols})
         .drop("_slice", *[f"_{part}_{c}" for part in "lc" for c in cols])
     )
