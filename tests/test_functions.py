@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from tradebook.functions import parse_day_first_ts, parse_decimal, parse_locale_price, parse_ts, split_pair
+from tradebook.functions import hour_start, parse_day_first_ts, parse_decimal, parse_locale_price, parse_ts, split_pair
 
 
 def _one_col(spark, values, fn):
@@ -59,3 +59,12 @@ def test_epoch_ignores_the_session_time_zone(spark):
         assert tuple(rows.select(epoch_seconds("t"), epoch_micros("t")).first()) == (1616898600, 1616898600250000)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_hours_ignore_the_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:  # this hour doesn't exist there
+        row = spark.sql("SELECT TIMESTAMP_NTZ'2021-03-28 02:30:15' AS ts").select(hour_start("ts").cast("string").alias("hour"))
+        assert row.first().hour == "2021-03-28 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -5,26 +5,77 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tradebook.plans import report
+from tradebook.plans.ingest import upsert_order_history
 from tradebook.sinks.bucketed import BucketedTable
 from tradebook.sinks.files import publish_report_tables
 from tradebook.sinks.tables import read_if_written
-from tradebook.sources.responses import SPOT_ENDPOINT, TICKER_ENDPOINT, parse_spot_quotes, parse_ticker_snapshots
+from tradebook.sinks.versioned import VersionedTable
+from tradebook.sources.responses import (
+    HISTORICAL_ENDPOINT,
+    SPOT_ENDPOINT,
+    TICKER_ENDPOINT,
+    parse_historical_rates,
+    parse_spot_quotes,
+    parse_ticker_snapshots,
+)
+from tradebook.streaming import jobs
 
 
 def newest(rows):
     return rows.groupBy("seq").agg(F.max("version").alias("version"))
 
 
-def test_replay_restores_partitions_lost_by_a_stop(spark, tmp_path):
+def test_a_stopped_merge_changes_nothing_and_can_be_repeated(spark, tmp_path):
     table = BucketedTable(spark, str(tmp_path / "orders"), lambda: F.pmod("seq", F.lit(4)).cast("int"))
     table.merge(0, spark.range(100).select(F.col("id").alias("seq"), F.lit(0).alias("version")), newest)
     batch = spark.range(90, 110).select(F.col("id").alias("seq"), F.lit(1).alias("version"))
-    table.merge(1, batch, newest)
-    # A stop after the old partition is gone and before the new one is in place.
-    os.rename(tmp_path / "orders/table/_bucket=2", tmp_path / "lost")
-    assert table.read().count() < 110
-    table.merge(1, batch, newest)
-    assert {(r.seq, r.version) for r in table.read().collect()} == {(i, int(i >= 90)) for i in range(110)}
+    # A stop after some buckets are written and before they become the current ones.
+    batch.withColumn("_bucket", F.lit(2)).write.partitionBy("_bucket").parquet(str(tmp_path / "orders/batch=1"))
+    assert {(r.seq, r.version) for r in table.read().collect()} == {(i, 0) for i in range(100)}
+    for _ in range(2):
+        table.merge(1, batch, newest)
+        assert {(r.seq, r.version) for r in table.read().collect()} == {(i, int(i >= 90)) for i in range(110)}
+    table.merge(2, batch.limit(0), newest)
+    assert table.read().count() == 110 and table.read([2]).count() == 27
+
+
+def test_report_tables_are_written_in_order(spark, sf_root, tmp_path):
+    out = str(tmp_path)
+    for _ in range(2):
+        report.transaction_ledger(spark, sf_root, out)
+    stored = VersionedTable(spark, f"{out}/ledger")
+    assert stored.latest_version() == 2
+    files = sorted(os.listdir(tmp_path / "ledger/v=000000002"))
+    rows = [(r.ts, r.coin) for f in files if f.endswith(".parquet") for r in spark.read.parquet(f"{out}/ledger/v=000000002/{f}").collect()]
+    assert rows == sorted(rows) and len(rows) == report.valued_legs(spark, sf_root).count()
+    # A write that stops halfway leaves the finished version current.
+    spark.range(1).write.parquet(f"{out}/ledger/v=000000003")
+    assert stored.read().count() == len(rows)
+
+
+def test_merging_the_same_exports_again_changes_nothing(spark, sf_root, tmp_path):
+    first = sorted(upsert_order_history(spark, sf_root, str(tmp_path)).collect())
+    assert first == sorted(upsert_order_history(spark, sf_root, str(tmp_path)).collect())
+
+
+def test_quoted_historical_rates_are_no_numbers(spark):
+    bodies = ['{"USD":{"ETH":0.0005}}', '{"USD":{"ETH":"0.0005"}}', '{"USD":{"ETH": "x", "BTC": 0.5}}']
+    rows = [(i, None, None, HISTORICAL_ENDPOINT, 200, body) for i, body in enumerate(bodies)]
+    kind = "response_id long, requested_ts timestamp_ntz, fetched_at timestamp_ntz, endpoint string, http_status int, body string"
+    found = parse_historical_rates(spark.createDataFrame(rows, kind)).collect()
+    assert {(r.response_id, r.quote): r.usd_rate for r in found} == {(0, "ETH"): 2000.0, (1, "ETH"): None, (2, "ETH"): None, (2, "BTC"): 2.0}
+
+
+def test_streams_without_rows_give_empty_tables(spark, sf_root, tmp_path):
+    for name in ("order_history", "api_responses", "deposit_history", "manual_trades"):
+        spark.read.parquet(f"{sf_root}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    for name in ("usd_rates", "token_rules"):
+        spark.read.parquet(f"{sf_root}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    streams = [s for n, s in vars(jobs).items() if n.startswith("stream_")]
+    assert len(streams) == 5
+    for stream in streams:
+        assert stream(spark, str(tmp_path)).count() == 0 and stream(spark, str(tmp_path)).columns
 
 
 def test_failed_reads_are_no_missing_tables(spark, tmp_path):

@@ -4,6 +4,7 @@ from tradebook.functions.pairs import DEFAULT_QUOTES, split_pair, pair_coin, pai
 from tradebook.functions.parsing import (
     epoch_seconds,
     epoch_micros,
+    hour_start,
     parse_decimal,
     parse_day_first_ts,
     parse_locale_price,
@@ -18,6 +19,7 @@ __all__ = [
     "pair_quote",
     "epoch_seconds",
     "epoch_micros",
+    "hour_start",
     "parse_decimal",
     "parse_day_first_ts",
     "parse_locale_price",

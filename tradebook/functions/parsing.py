@@ -54,6 +54,11 @@ def epoch_micros(c: Column | str) -> Column:
     return epoch_seconds(c) * 1_000_000 + (fraction * 1_000_000).cast("long")
 
 
+def hour_start(c: Column | str) -> Column:
+    """A timestamp_ntz cut down to its hour, ignoring time zones."""
+    return F.to_date(_col(c)).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(_col(c)))
+
+
 def month_start(c: Column | str) -> Column:
     """First day of the calendar month of a timestamp, as a date."""
     return F.trunc(F.to_date(_col(c)), "month")

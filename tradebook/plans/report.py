@@ -19,6 +19,7 @@ from tradebook.operators.summary import (
 from tradebook.plans.inputs import Inputs
 from tradebook.session import materialize, run_dir
 from tradebook.sinks.files import publish_report_tables, write_table
+from tradebook.sinks.versioned import VersionedTable
 from tradebook.sources.orders import exclude_coins, executed_orders
 from tradebook.sources.responses import latest_snapshot
 
@@ -37,22 +38,29 @@ def valued_legs(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).legs.select(*VALUED_LEG_COLS)
 
 
+def save_report(spark: SparkSession, df: DataFrame, folder: str, name: str, order: list[str]) -> DataFrame:
+    """Write a report table in ``order``, file after file, and return it; it replaces the one before when complete."""
+    return VersionedTable(spark, f"{folder}/{name}").replace(df.orderBy(*order))
+
+
 def ledger_table(inputs: Inputs) -> DataFrame:
     return inputs.numbered_ledger.select(*LEDGER_COLS)
 
 
-def transaction_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Running position, average prices, counts and realized gain after every leg."""
-    return ledger_table(Inputs(spark, root))
+def transaction_ledger(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Running position, average prices, counts and realized gain after every leg, written by date and coin."""
+    folder = out_dir or run_dir(spark, "transaction_ledger")
+    return save_report(spark, ledger_table(Inputs(spark, root)), folder, "ledger", ["ts", "coin"])
 
 
 def summary_table(inputs: Inputs) -> DataFrame:
     return summarize(inputs.ledger, inputs.market)
 
 
-def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Closing position per account and coin, marked to market and ranked by value."""
-    return summary_table(Inputs(spark, root))
+def portfolio_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Closing position per account and coin, marked to market, written in the order of each account's values."""
+    folder = out_dir or run_dir(spark, "portfolio_summary")
+    return save_report(spark, summary_table(Inputs(spark, root)), folder, "summary", ["account_id", "rank"])
 
 
 def non_dust_summary(spark: SparkSession, root: str, min_value: float = 1.0) -> DataFrame:
@@ -69,13 +77,16 @@ def interim_ledger(inputs: Inputs) -> DataFrame:
     return running_ledger(legs)
 
 
-def interim_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Interim report: listed USDT pairs only, ranked by unrealized gain."""
+def interim_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Interim report: listed USDT pairs only, ranked by unrealized gain. Writes its ledger and summary."""
     inputs = Inputs(spark, root)
-    closing = closing_positions(interim_ledger(inputs), with_span=False)
+    folder = out_dir or run_dir(spark, "interim_report")
+    ledger = save_report(spark, interim_ledger(inputs), folder, "ledger", ["ts", "coin"])
+    closing = closing_positions(ledger, with_span=False)
     snapshot = latest_snapshot(inputs.ticker)
     quoted = attach_quotes(closing, snapshot, "inner").drop("_quoted")
-    return rank_within_account(mark_to_market(quoted), "unrealized_pnl").select(*INTERIM_COLS)
+    summary = rank_within_account(mark_to_market(quoted), "unrealized_pnl").select(*INTERIM_COLS)
+    return save_report(spark, summary, folder, "summary", ["account_id", "rank"])
 
 
 def publish_daily_report(spark: SparkSession, root: str, report_date: str | None = None, out_dir: str | None = None) -> DataFrame:

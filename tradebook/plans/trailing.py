@@ -12,7 +12,8 @@ from tradebook.operators.rolling import trailing_aggregates
 from tradebook.operators.scan import running_last, time_slice
 from tradebook.operators.summary import attach_quotes
 from tradebook.plans.inputs import Inputs
-from tradebook.session import materialize
+from tradebook.plans.report import save_report
+from tradebook.session import materialize, run_dir
 from tradebook.sources.orders import exclude_coins, executed_orders
 from tradebook.sources.responses import latest_snapshot
 
@@ -72,9 +73,9 @@ def trailing_ledger_rows(legs: DataFrame, duration: timedelta = YEAR) -> DataFra
         F.when(sell, F.col("_qty")).alias("roll_sell_qty"),
         F.when(sell, F.col("_first")).alias("first_sell_ts"),
         F.when(sell, F.col("_last")).alias("last_sell_ts"),
-        F.when(buy, F.lit(0)).otherwise(F.lit(1)).alias("_side_o"),
+        F.when(buy, F.lit(0)).otherwise(F.lit(1)).alias("side_rank"),
     )
-    order = ["ts", "_side_o", "leg_rank", "seq"]
+    order = ["ts", "side_rank", "leg_rank", "seq"]
     return running_last(sided, ["account_id", "coin"], order, list(FILLED_COLS), time_slice("ts"))
 
 
@@ -83,14 +84,17 @@ def trailing_ledger(spark: SparkSession, root: str, duration: timedelta = YEAR)
     return trailing_ledger_rows(trailing_legs(inputs), duration).select(*TRAILING_COLS)
 
 
-def trailing_report(spark: SparkSession, root: str, duration: timedelta = YEAR) -> DataFrame:
+def trailing_report(
+    spark: SparkSession, root: str, duration: timedelta = YEAR, out_dir: str | None = None
+) -> DataFrame:
     """Last trailing row per account and coin with a listed USDT pair, with balance,
-    invested amount and gross value (gross purchases times the last price)."""
+    invested amount and gross value (gross purchases times the last price). Writes the ledger and the report."""
     inputs = Inputs(spark, root)
-    rows = trailing_ledger_rows(trailing_legs(inputs), duration)
+    folder = out_dir or run_dir(spark, "trailing_report")
+    rows = save_report(spark, trailing_ledger_rows(trailing_legs(inputs), duration), folder, "ledger", ["ts", "coin"])
     roll_cols = [c for c in REPORT_COLS if c.startswith(("roll_", "first_", "last_")) and c != "last_price"]
     last = rows.groupBy("account_id", "coin").agg(
-        F.max_by(F.struct(*roll_cols), F.struct("ts", "_side_o", "leg_rank", "seq")).alias("l")
+        F.max_by(F.struct(*roll_cols), F.struct("ts", "side_rank", "leg_rank", "seq")).alias("l")
     ).select("account_id", "coin", "l.*")
     quoted = attach_quotes(last, latest_snapshot(inputs.ticker), "inner").drop("_quoted")
     balance = F.when(F.col("roll_sell_qty").isNotNull(), F.col("roll_buy_qty") - F.col("roll_sell_qty")).otherwise(
@@ -106,7 +110,7 @@ def trailing_report(spark: SparkSession, root: str, duration: timedelta = YEAR)
             "gross_value": F.col("roll_buy_qty") * F.col("last_price"),
         }
     )
-    return out.select(*REPORT_COLS)
+    return save_report(spark, out.select(*REPORT_COLS), folder, "report", ["account_id", "coin"])
 
 
 def rolling_usd_volume_360d(spark: SparkSession, root: str, duration: timedelta = YEAR) -> DataFrame:

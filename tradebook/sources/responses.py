@@ -67,11 +67,15 @@ def parse_spot_quotes(responses: DataFrame) -> DataFrame:
 
 
 def parse_historical_rates(responses: DataFrame) -> DataFrame:
-    """Dollars per coin at the requested time, from bodies giving coins per dollar."""
-    columns = ["response_id", "requested_ts", "fetched_at"]
+    """Dollars per coin at the requested time, from bodies giving coins per dollar.
+
+    The rate is null where the body has no number, or one in quotes.
+    """
+    columns = ["response_id", "requested_ts", "fetched_at", "body"]
     parsed = _with_json(_ok(responses, HISTORICAL_ENDPOINT), columns, "{", _HISTORICAL_SCHEMA)
     rows = parsed.select(*columns, F.explode(F.col("value")["USD"]).alias("quote", "per_usd"))
-    per_usd = parse_decimal("per_usd")
+    quoted = F.regexp_like("body", F.concat(F.lit('"\\Q'), F.col("quote"), F.lit('\\E"\\s*:\\s*"')))
+    per_usd = F.when(~quoted, parse_decimal("per_usd"))
     return rows.select(
         "response_id",
         "requested_ts",
