@@ -8,6 +8,8 @@ as many as it has characters.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -33,9 +35,13 @@ FORMS = (
 )
 NOVEL = "novel"
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
-#: Words alone are no keys, though a short text around them may not explain them.
-DIGIT = re.compile("[0-9]")
+#: A value ends at "=", so that the name before it counts as its surroundings. Shorter ones stand alone,
+#: or parts of paths, host names and identifiers would be among them.
+CANDIDATE = re.compile(
+    r"[A-Za-z0-9+/_.-]{20,}={0,2}|(?<![A-Za-z0-9+/_.-])[A-Za-z0-9]{12,19}(?![A-Za-z0-9+/_-]|\.[A-Za-z0-9])={0,2}"
+)
+#: Words alone are no keys, nor are numbers, though a short text around them may not explain them.
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 SENSITIVE = re.compile("secret|token|passw|pwd|credential|auth|bearer|private|api|key", re.ASCII | re.IGNORECASE)
 #: Characters before a candidate where a sensitive word counts, and those on each side that explain it.
 NEAR, AROUND = 48, 200
@@ -77,7 +83,7 @@ def novel_strings(text: str, compressor: zstandard.ZstdCompressor) -> list[tuple
     found = []
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if DIGIT.search(m[0]) and SENSITIVE.search(text, max(0, start - NEAR), start):
+        if DIGIT.search(m[0]) and LETTER.search(m[0]) and SENSITIVE.search(text, max(0, start - NEAR), start):
             around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
             if novelty(compressor, m[0], around) >= NOVELTY:
                 found.append((start, len(FORMS), NOVEL, end))
@@ -87,8 +93,9 @@ def novel_strings(text: str, compressor: zstandard.ZstdCompressor) -> list[tuple
 def secrets_in(text: str, compressor: zstandard.ZstdCompressor) -> list[tuple[str, int, int]]:
     """All spans by start, as (kind, start, end) in code points; novel strings only where no known form is."""
     known = known_forms(text)
-    inside = lambda s: any(start < s[3] and s[0] < end for start, _, _, end in known)
-    novel = [s for s in novel_strings(text, compressor) if not inside(s)]
+    starts = [start for start, *_ in known]
+    reached = [0, *accumulate((end for *_, end in known), max)]  # the furthest end of the first spans
+    novel = [s for s in novel_strings(text, compressor) if reached[bisect_left(starts, s[3])] <= s[0]]
     return [(kind, start, end) for start, _, kind, end in sorted(known + novel)]
 
 
