@@ -11,7 +11,8 @@ from tradebook.llm.chat import conversation_digests, format_conversations, forma
 PIECES = [
     "<|im_end|>\n", "<|im_start|>", "user\n", "</s>", "<s>", "[INST]", "[/INST]", "[\\INST]", "<\\\\|im_end|>", "<", "[",
     "\\", "|im_end|>", "é", "\U0001f600", "\n", " ", "ok", "$1", "<|endoftext|>", "/s>",
-]
+    "<|eot_id|>", "<|start_header_id|>", "<<SYS>>", "<</SYS>>", "<start_of_turn>", "SYS>>", "|>",
+]
 
 
 def sha(text):
@@ -23,7 +24,7 @@ def test_digests_of_hostile_turns(table):
     text = lambda: "".join(rng.choice(PIECES) for _ in range(rng.randrange(12)))
     roles = ["user", "assistant", "system", "to\nol\\n", "<|im_end|>\n", None]
     rows = [(c, t, rng.choice(roles), text() or None) for c in range(60) for t in range(rng.randrange(1, 7))]
-    rows += [(None, None, None, None), (70, 0, "assistant", "long " * 50_000), (71, 1, "user", "b"), (71, None, "user", "a")]
+    rows += [(70, 0, "assistant", "long " * 50_000), (71, 1, "user", "b"), (71, None, "user", "a")]
     rows += [(72, 0, "user", "twice")] * 2
     rng.shuffle(rows)
     turns = defaultdict(list)
@@ -64,6 +65,33 @@ def test_layouts(spark, schema, row, turns):
     assert [tuple(t) for t in back] == ([("user", "hi"), ("assistant", "yo")] if turns is None else turns)
 
 
+def test_records_of_several_layouts_in_one_table(spark):
+    schema = """id int, messages array<struct<role string, content string>>, prompt string, completion string,
+        instruction string, input string, output string"""
+    hi, yo = ("user", "hi"), ("assistant", "yo")
+    rows = [
+        (1, [hi, yo], None, None, None, None, None),
+        (2, None, "hi", "yo", None, None, None),
+        (3, None, None, None, "hi", None, "yo"),
+        (4, None, None, None, "hi", "it", "yo"),
+        (5, None, "hi", None, None, None, None),
+        (6, None, None, None, None, None, None),
+        (7, [hi, yo], "hey", None, None, None, None),
+    ]
+    records = spark.createDataFrame(rows, schema)
+    back = {r[0]: [tuple(t) for t in r[1]] for r in records.select("id", parsed(whole_text(formatted(turns_of(records))))).collect()}
+    assert back == {
+        1: [hi, yo], 2: [hi, yo], 3: [hi, yo], 4: [("user", "hi\n\nit"), yo], 5: [hi, ("assistant", "")], 6: [], 7: [hi, yo],
+    }
+
+
+def test_rows_without_conversation_stay_apart(table):
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", None), (None, None, None, None)]
+    got = conversation_digests(table("conversations", rows)).collect()
+    assert sorted(r.turns_sha256 for r in got) == sorted(map(sha, ["user\na\n", "assistant\n\n", "\n\n"]))
+    assert all(r.conv_id is None and r.n_turns == 1 for r in got)
+
+
 def test_unknown_layout_and_empty_table(spark, table):
     with pytest.raises(ValueError):
         turns_of(spark.range(1))

@@ -1,13 +1,15 @@
 """Chat records of many layouts as training text with a loss mask.
 
-A table's nested field paths are hashed, and the hash selects how its columns become turns. Every
-turn then has one form: ``<|im_start|>role``, a new line, the text, ``<|im_end|>`` and a new line.
+The nested field paths of a table tell which layouts it can hold. The fields that a record fills are
+hashed, and the hash selects how they become turns. Every turn then has one form: ``<|im_start|>role``, a new line, the text, ``<|im_end|>`` and a new line.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +19,10 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 #: The role whose texts a model learns to write.
 LEARNED = "assistant"
 
-#: Strings that tokenizers turn into control tokens, without their first character < or [.
-CONTROL = r"\|im_start\|>|\|im_end\|>|\|endoftext\|>|/?s>|/?INST\]"
+#: Strings that tokenizers of common chat models turn into control tokens, without their first character < or [.
+CONTROL = r"\|[A-Za-z0-9_]+\|>|/?s>|bos>|eos>|(?:start|end)_of_turn>|/?INST\]|</?SYS>>"
 
-#: Field paths of a layout, and its turns as SQL. The first layout that a table has wins.
+#: Field paths of a layout, and its turns as SQL. The first one that a record fills wins.
 LAYOUTS = {
     ("messages[].role", "messages[].content"): "transform(messages, m -> struct(m.role AS role, m.content AS text))",
     ("conversations[].from", "conversations[].value"): """transform(conversations, m -> struct(
@@ -47,24 +49,39 @@ def field_paths(kind: T.DataType, path: str = "") -> Iterable[str]:
         yield path
 
 
-def fingerprint(paths: Iterable[str]) -> str:
-    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
+def fingerprint(columns: Iterable[str]) -> str:
+    return hashlib.sha256("\n".join(sorted(columns)).encode()).hexdigest()
 
 
-MAPPINGS = {fingerprint(paths): (frozenset(paths), turns) for paths, turns in LAYOUTS.items()}
+def columns_of(paths: Iterable[str]) -> set[str]:
+    return {re.split(r"[.\[]", path)[0] for path in paths}
+
+
+def layout_of(filled: set[str], layouts: list[tuple[str, ...]]) -> tuple[str, ...]:
+    """The first layout whose columns are all filled, or else the one with most of them."""
+    for paths in layouts:
+        if columns_of(paths) <= filled:
+            return paths
+    return max(layouts, key=lambda paths: len(columns_of(paths) & filled))
 
 
 def turns_of(records: DataFrame) -> Column:
-    """The turns of each record, an array of (role, text), by the layout that the table's fields have.
+    """The turns of each record, an array of (role, text), by the layout whose columns it fills.
 
-    Columns that the layout doesn't name make no difference. A table of no known layout raises
-    ``ValueError``.
+    A table can hold records of several layouts. Columns that no layout names make no difference.
+    A table of no known layout raises ``ValueError``.
     """
     found = set(field_paths(records.schema))
-    for mark, (paths, turns) in MAPPINGS.items():
-        if fingerprint(paths & found) == mark:
-            return F.expr(turns)
-    raise ValueError(f"no layout for the fields {sorted(found)}")
+    layouts = [paths for paths in LAYOUTS if found.issuperset(paths)]
+    if not layouts:
+        raise ValueError(f"no layout for the fields {sorted(found)}")
+    columns = sorted(set().union(*map(columns_of, layouts)))
+    marks = {}
+    for n in range(len(columns) + 1):
+        for filled in combinations(columns, n):
+            marks.setdefault(layout_of(set(filled), layouts), []).append(fingerprint(filled))
+    own = F.sha2(F.concat_ws("\n", *(F.when(F.col(c).isNotNull(), F.lit(c)) for c in columns)), 256)
+    return F.coalesce(*(F.when(own.isin(some), F.expr(LAYOUTS[paths])) for paths, some in marks.items()))
 
 
 def escaped(text: Column) -> Column:
@@ -125,13 +142,14 @@ def format_conversations(rows: DataFrame) -> DataFrame:
     """Per ``conv_id`` the ``segments`` of the whole conversation, from rows that hold its parts.
 
     Rows follow each other by ``turn``, null first, and then by their text; repeated rows all
-    count. Rows without ``conv_id`` make one conversation.
+    count. Every row without ``conv_id`` is a conversation of its own.
     """
     part = F.struct("turn", formatted(turns_of(rows)).alias("segments"))
     return (
-        rows.select("conv_id", part.alias("part"))
-        .groupBy("conv_id")
+        rows.select("conv_id", part.alias("part"), F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()).alias("alone"))
+        .groupBy("conv_id", "alone")
         .agg(F.flatten(F.sort_array(F.collect_list("part"))["segments"]).alias("segments"))
+        .drop("alone")
     )
 
 
