@@ -1,7 +1,7 @@
 import random
 import re
 
-import tradebook.llm.decontamination as decontamination
+import tradebook.llm.membership as membership
 from tradebook.llm.decontamination import keep_clean_documents, leaked_passages
 
 
@@ -43,10 +43,20 @@ def test_leaks_match_a_comparison_of_all_alignments(table, monkeypatch):
     kept = keep_clean_documents(docs, table("benchmark", benchmark))
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {d for d, _ in rows} - {d for d, _ in found}
-    monkeypatch.setattr(decontamination, "PART_BYTES", 300)
+    monkeypatch.setattr(membership, "SLOTS", 1)  # the filter lets nearly everything through
     assert {(r.doc_id, r.item_id) for r in leaked_passages(docs, table("benchmark", benchmark)).collect()} == found
 
 
+def test_repeated_rows_and_words_and_long_texts(table):
+    zeros, passage = "0 " * 200, " ".join(f"p{i}" for i in range(30))
+    long = " ".join(f"w{i}" for i in range(300_000))
+    docs = table("documents", [(1, "0 " * 20_000), (2, f"{long} {passage}"), (2, f"{long} {passage}"), (3, passage), (4, long)])
+    benchmark = table("benchmark", [(1, zeros), (2, passage), (2, passage)])
+    got = sorted(tuple(r) for r in leaked_passages(docs, benchmark).collect())
+    assert got == [(1, 1, 0, 200, 200), *[(2, 2, 300_000, 30, 30)] * 4, *[(3, 2, 0, 30, 30)] * 2]
+    assert [r.doc_id for r in keep_clean_documents(docs, benchmark).collect()] == [4]
+
+
 def test_empty_tables(table):
     some = table("documents", [(1, "one two three four five six")])
     assert leaked_passages(some, table("benchmark", [])).count() == 0

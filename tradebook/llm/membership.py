@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,24 @@ def _bit(key_hash: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key_hash, F.lit(64)).cast("int"))
 
 
+def _filled_slots(key_hash: str, keys: DataFrame) -> DataFrame:
+    column = F.col(key_hash)
+    return keys.groupBy(_slot(column).alias("_slot")).agg(F.bit_or(_bit(column)).alias("_bits"))
+
+
+def key_filter(key_hash: str, keys: DataFrame) -> np.ndarray:
+    """The filter as an array for ``maybe_in``, of the same size for any number of keys."""
+    filled = _filled_slots(key_hash, keys).toArrow()
+    bits = np.zeros(SLOTS, np.int64)
+    bits[filled["_slot"].to_numpy()] = filled["_bits"].to_numpy()
+    return bits
+
+
+def maybe_in(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the 64-bit ``hashes`` may be keys; false means surely not."""
+    return (bits[(hashes >> 6) % len(bits)] >> (hashes & 63)) & 1 == 1
+
+
 def mark_possible(rows: DataFrame, key_hash: str, keys: DataFrame) -> DataFrame:
     """Add ``possible``: false if ``keys`` surely lacks the row's 64-bit ``key_hash``.
 
@@ -24,10 +43,9 @@ def mark_possible(rows: DataFrame, key_hash: str, keys: DataFrame) -> DataFrame:
     but never fewer.
     """
     column = F.col(key_hash)
-    words = keys.groupBy(_slot(column).alias("_slot")).agg(F.bit_or(_bit(column)).alias("_bits"))
     return (
         rows.withColumn("_slot", _slot(column))
-        .join(F.broadcast(words), "_slot", "left")
+        .join(F.broadcast(_filled_slots(key_hash, keys)), "_slot", "left")
         .withColumn("possible", F.coalesce(F.col("_bits").bitwiseAND(_bit(column)) != 0, F.lit(False)))
         .drop("_slot", "_bits")
     )
