@@ -33,7 +33,8 @@ SEEDS_PER_ROW = 100_000
 _FACTORS = np.random.default_rng(10).integers(0, 1 << 63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 SEEDS = pa.schema({"text_hash": pa.int64(), "seeds": pa.list_(pa.int64()), "places": pa.list_(pa.int64())}.items())
-PARTS = pa.schema({"text_hash": pa.int64(), "item": pa.int64(), "start": pa.int64(), "n_before": pa.int64(), "part": pa.binary()}.items())
+WORDS = pa.schema({"item": pa.int64(), "n_item_words": pa.int64(), "words": pa.binary()}.items())
+PARTS = pa.schema([*((name, pa.int64()) for name in ("text_hash", "item", "start", "n_before")), ("part", pa.binary())])
 LEAKS = pa.schema({name: pa.int64() for name in ("text_hash", "item", "first_word", "n_words", "n_equal")}.items())
 
 
@@ -52,19 +53,23 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return mixed(total).view(np.int64)
 
 
+def masks_for(n_words: int) -> tuple[str, ...]:
+    """The masks for an item of that length; one too short for replaced words is a single seed of all its words."""
+    if n_words < MIN_WORDS:
+        return ()
+    return MASKS if n_words >= MIN_SIMILAR_WORDS else ("1" * n_words,)
+
+
 def item_seeds(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """All seeds of benchmark items; one too short for replaced words has a single seed, of all its words."""
     for item, text in rows:
         words = plain_words(text)
-        if len(words) >= MIN_WORDS:
-            for mask in MASKS if len(words) >= MIN_SIMILAR_WORDS else ["1" * len(words)]:
-                own = seeds(words, mask)
-                yield item, own, np.arange(len(own))
+        for mask in masks_for(len(words)):
+            own = seeds(words, mask)
+            yield item, own, np.arange(len(own))
 
 
-def possible_seeds(rows: Iterator[tuple], wanted: np.ndarray) -> Iterator[tuple]:
+def possible_seeds(rows: Iterator[tuple], wanted: np.ndarray, masks: list[str]) -> Iterator[tuple]:
     """The seeds of documents that the filter ``wanted`` lets through."""
-    masks = [*MASKS, *("1" * n for n in range(MIN_WORDS, MIN_SIMILAR_WORDS))]
     for text_hash, text in rows:
         words = plain_words(text)
         for mask in masks:
@@ -122,11 +127,13 @@ def leaking_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     items = hashed_texts(benchmark).dropDuplicates(["text_hash"])
     wanted = materialize(spark, exploded(map_rows(items, item_seeds, SEEDS)), "benchmark_seeds")
-    words = materialize(
-        spark, map_rows(items, item_words, pa.schema({"item": pa.int64(), "n_item_words": pa.int64(), "words": pa.binary()}.items())), "benchmark_words"
-    )
+    words = materialize(spark, map_rows(items, item_words, WORDS), "benchmark_words")
+    # At most one length for each kind of mask, whatever the number of items.
+    lengths = words.select(F.least("n_item_words", F.lit(MIN_SIMILAR_WORDS))).distinct().collect()
+    masks = sorted({mask for (n,) in lengths for mask in masks_for(n)})
     texts = hashed_texts(docs)
-    found = exploded(map_rows(texts, partial(possible_seeds, wanted=key_filter("seed", wanted)), SEEDS))
+    search = partial(possible_seeds, wanted=key_filter("seed", wanted), masks=masks)
+    found = exploded(map_rows(texts, search, SEEDS))
     alignments = (
         found.join(wanted.select("seed", F.col("text_hash").alias("item"), F.col("place").alias("item_place")), "seed")
         .select("text_hash", "item", (F.col("place") - F.col("item_place")).alias("start"))
