@@ -17,6 +17,11 @@ from tradebook.operators.scan import running_aggregates, time_slice
 KEY = ("account_id", "coin")
 ORDER = ("ts", "leg_rank", "seq")
 
+#: What the next row of an account and coin needs to know of all rows before it.
+STATE_COLS = (
+    "n_buys", "n_sells", "cum_buy_qty", "cum_buy_amount", "cum_sell_qty", "cum_sell_amount", "realized_pnl",
+)
+
 LEDGER_COLS = (
     "account_id",
     "seq",
@@ -62,14 +67,27 @@ def split_by_side(legs: DataFrame) -> DataFrame:
     )
 
 
-def running_ledger(legs: DataFrame) -> DataFrame:
+def _with_opening(rows: DataFrame, opening: DataFrame | None, names: tuple[str, ...]) -> DataFrame:
+    """Running totals continued from those of ``opening``; a total is null while both are."""
+    if opening is None:
+        return rows
+    before = opening.select(*KEY, *[F.col(n).alias(f"_o_{n}") for n in names])
+    joined = rows.join(before, list(KEY), "left")
+    return joined.withColumns({n: F.coalesce(F.col(f"_o_{n}") + F.col(n), f"_o_{n}", n) for n in names}).drop(
+        *[f"_o_{n}" for n in names]
+    )
+
+
+def running_ledger(legs: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """Ledger rows with running counts, totals, average prices, position and realized gain.
 
+    ``opening`` holds ``STATE_COLS`` per account and coin from legs before all of ``legs``.
+
     Keeps ``leg_rank`` so later jobs can reuse the ledger order. ``position`` is added
     separately by ``number_ledger_rows``.
     """
     sided = split_by_side(legs)
-    stage1 = running_aggregates(
+    totals = running_aggregates(
         sided,
         KEY,
         ORDER,
@@ -82,7 +100,8 @@ def running_ledger(legs: DataFrame) -> DataFrame:
             "cum_sell_amount": ("sum", F.col("sell_amount")),
         },
         time_slice("ts"),
-    ).withColumns(
+    )
+    stage1 = _with_opening(totals, opening, STATE_COLS[:-1]).withColumns(
         {
             "cum_buy_amount": F.coalesce(F.col("cum_buy_amount"), F.lit(0.0)),
             "cum_sell_qty": F.coalesce(F.col("cum_sell_qty"), F.lit(0.0)),
@@ -98,6 +117,7 @@ def running_ledger(legs: DataFrame) -> DataFrame:
     )
     term = (F.col("sell_price") - F.col("avg_buy_price")) * F.col("sell_qty")
     stage2 = running_aggregates(stage1, KEY, ORDER, {"realized_pnl": ("sum", term)}, time_slice("ts"))
+    stage2 = _with_opening(stage2, opening, STATE_COLS[-1:])
     return stage2.withColumn("realized_pnl", F.coalesce(F.col("realized_pnl"), F.lit(0.0)))
 
 

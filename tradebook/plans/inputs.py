@@ -17,7 +17,7 @@ from tradebook.sources.deposits import convert_deposits, read_deposits
 from tradebook.sources.manual import ingest_manual_trades
 from tradebook.sources.orders import current_orders, exclude_coins, executed_orders
 from tradebook.sources.rates import ingest_rate_file
-from tradebook.sources.responses import parse_historical_rates, parse_spot_quotes, parse_ticker_snapshots
+from tradebook.sources.responses import newest_tickers, parse_historical_rates, parse_spot_quotes, parse_ticker_snapshots
 from tradebook.session import materialize
 from tradebook.sources.tables import read_raw
 
@@ -96,6 +96,11 @@ class Inputs:
     def ticker(self) -> DataFrame:
         return parse_ticker_snapshots(self.responses)
 
+    @cached_property
+    def newest_ticker(self) -> DataFrame:
+        """Enough of ``ticker`` to find its latest snapshot."""
+        return newest_tickers(self.responses)
+
     @cached_property
     def spot(self) -> DataFrame:
         return parse_spot_quotes(self.responses)
@@ -106,7 +111,7 @@ class Inputs:
 
     @cached_property
     def market(self) -> DataFrame:
-        return build_market_table(self.ticker, self.routes)
+        return build_market_table(self.newest_ticker, self.routes)
 
     # Deposits -----------------------------------------------------------------
     @cached_property

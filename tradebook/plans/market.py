@@ -19,7 +19,7 @@ def build_market_table(spark: SparkSession, root: str) -> DataFrame:
 def derive_cross_rates_compound(spark: SparkSession, root: str) -> DataFrame:
     """Market table whose derived pairs compound the two 24-hour changes."""
     inputs = Inputs(spark, root)
-    return market_table(inputs.ticker, inputs.routes, change="compound").select(*MARKET_COLS)
+    return market_table(inputs.newest_ticker, inputs.routes, change="compound").select(*MARKET_COLS)
 
 
 def latest_ticker_per_pair(spark: SparkSession, root: str) -> DataFrame:

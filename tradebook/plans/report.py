@@ -83,7 +83,7 @@ def interim_summary(spark: SparkSession, root: str, out_dir: str | None = None)
     folder = out_dir or run_dir(spark, "interim_report")
     ledger = save_report(spark, interim_ledger(inputs), folder, "ledger", ["ts", "coin"])
     closing = closing_positions(ledger, with_span=False)
-    snapshot = latest_snapshot(inputs.ticker)
+    snapshot = latest_snapshot(inputs.newest_ticker)
     quoted = attach_quotes(closing, snapshot, "inner").drop("_quoted")
     summary = rank_within_account(mark_to_market(quoted), "unrealized_pnl").select(*INTERIM_COLS)
     return save_report(spark, summary, folder, "summary", ["account_id", "rank"])

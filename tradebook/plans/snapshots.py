@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tradebook.functions import month_start
 from tradebook.plans.inputs import Inputs
-from tradebook.session import run_dir
+from tradebook.session import materialize, run_dir
+from tradebook.sinks.bucketed import BucketedTable, account_order_bucket
 from tradebook.sinks.tables import read_if_written
+from tradebook.sources.orders import CURRENT_COLS, current_orders_with_version, latest_versions
 
 REFRESH_COLS = (
     "account_id", "seq", "is_synthetic", "position", "ts", "coin", "side", "held_qty", "avg_buy_price", "realized_pnl",
@@ -105,31 +107,45 @@ def current_version(spark: SparkSession, store: str):
     return None if marks is None else marks.orderBy(F.col("version").desc()).first()
 
 
+def _merged_orders(spark: SparkSession, store: str, exports: DataFrame) -> DataFrame:
+    """The store's current orders after merging rows of ``exports``."""
+    orders = BucketedTable(spark, f"{store}/orders", account_order_bucket(16))
+    batch = current_orders_with_version(exports)
+    orders.merge(orders.next_batch(), batch, latest_versions)
+    stored = orders.read()
+    return (batch if stored is None else stored).select(*CURRENT_COLS)
+
+
 def load_ledger_store(spark: SparkSession, root: str, store: str, exported_until: str | None = None) -> None:
-    """Full build of the stored ledger from exports made up to ``exported_until``."""
-    inputs = Inputs(spark, root, exported_until=exported_until)
-    mark = exported_until
-    if mark is None:
-        mark = inputs.raw("order_history").agg(F.max("exported_at")).first()[0]
-    _commit(spark, store, 1, _ledger_rows(inputs), mark)
+    """Full build of the stored orders and ledger from exports made up to ``exported_until``."""
+    exports = Inputs(spark, root, exported_until=exported_until).raw("order_history")
+    mark = exported_until or exports.agg(F.max("exported_at")).first()[0]
+    orders = _merged_orders(spark, store, exports)
+    _commit(spark, store, 1, _ledger_rows(Inputs(spark, root, orders=orders)), mark)
 
 
 def refresh_ledger_store(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Replace the stored ledger rows of accounts that received export rows after the
     stored mark with their recomputed ledger; other accounts' rows are kept as stored.
-    Returns the new current ledger and advances the mark to the newest export seen."""
+    Returns the new current ledger and advances the mark to the newest export seen.
+
+    Of the exports only the newer rows are read; older orders come from the store. Merging rows
+    again, after a stop, changes nothing."""
     state = current_version(spark, store)
     if state is None:
         load_ledger_store(spark, root, store)
         return spark.read.parquet(current_version(spark, store)["path"])
-    raw = Inputs(spark, root).raw("order_history")
-    newer = raw.filter(F.col("exported_at") > F.lit(str(state["mark"])).cast("timestamp_ntz"))
-    touched = newer.select("account_id").distinct()
-    new_mark = raw.agg(F.max("exported_at")).first()[0]
+    exports = Inputs(spark, root).raw("order_history")
+    newer = exports.filter(F.col("exported_at") > F.lit(str(state["mark"])).cast("timestamp_ntz"))
+    new_mark = newer.agg(F.max("exported_at")).first()[0]
+    if new_mark is None:
+        return spark.read.parquet(state["path"])
+    touched = materialize(spark, newer.select("account_id").distinct(), "touched_accounts")
+    orders = _merged_orders(spark, store, newer)
     stored = spark.read.parquet(state["path"])
     kept = stored.join(touched, "account_id", "left_anti")
-    recomputed = _ledger_rows(Inputs(spark, root, accounts=touched))
-    _commit(spark, store, state["version"] + 1, kept.unionByName(recomputed), max(new_mark, state["mark"]))
+    recomputed = _ledger_rows(Inputs(spark, root, accounts=touched, orders=orders))
+    _commit(spark, store, state["version"] + 1, kept.unionByName(recomputed), new_mark)
     return spark.read.parquet(current_version(spark, store)["path"])
 
 

@@ -96,7 +96,7 @@ def trailing_report(
     last = rows.groupBy("account_id", "coin").agg(
         F.max_by(F.struct(*roll_cols), F.struct("ts", "side_rank", "leg_rank", "seq")).alias("l")
     ).select("account_id", "coin", "l.*")
-    quoted = attach_quotes(last, latest_snapshot(inputs.ticker), "inner").drop("_quoted")
+    quoted = attach_quotes(last, latest_snapshot(inputs.newest_ticker), "inner").drop("_quoted")
     balance = F.when(F.col("roll_sell_qty").isNotNull(), F.col("roll_buy_qty") - F.col("roll_sell_qty")).otherwise(
         F.col("roll_buy_qty")
     )

@@ -85,6 +85,25 @@ def parse_historical_rates(responses: DataFrame) -> DataFrame:
     )
 
 
+def newest_tickers(responses: DataFrame, at_first: int = 4) -> DataFrame:
+    """Ticker rows of the newest responses, with the latest valid one among them if there is any.
+
+    Looks at the times of all responses but parses only the newest ``at_first`` bodies, then eight
+    times as many whenever none was valid.
+    """
+    times = _ok(responses, TICKER_ENDPOINT).select("fetched_at").filter("fetched_at IS NOT NULL")
+    while True:
+        newest = times.orderBy(F.col("fetched_at").desc()).limit(at_first)
+        since, n = newest.agg(F.min("fetched_at").cast("string"), F.count("*")).first()
+        if n < at_first:
+            return parse_ticker_snapshots(responses)
+        recent = responses.filter(F.col("fetched_at") >= F.lit(since).cast(responses.schema["fetched_at"].dataType))
+        rows = parse_ticker_snapshots(recent)
+        if not rows.isEmpty():
+            return rows
+        at_first *= 8
+
+
 def latest_response(rows: DataFrame) -> DataFrame:
     """One row (response_id, fetched_at) for the latest response among ``rows``.
 
