@@ -1,6 +1,9 @@
 import random
 
-from tradebook.llm.licenses import NOTICES, find_licenses
+import pytest
+
+from tradebook.llm.license_texts import NOTICES, SHORT_FORMS
+from tradebook.llm.licenses import Notices, find_licenses
 
 
 def words_of(text):
@@ -30,7 +33,39 @@ def test_notices_are_found_where_their_shingles_are(table):
                 names.setdefault(i, set()).add(other)
     docs = table("documents", rows).selectExpr("*", "1 AS license", "2 AS found")
     got = {}
-    for r in find_licenses(docs).collect():
+    for r in find_licenses(docs, NOTICES).collect():
         got.setdefault(r.doc_id, set()).add(r.license)
     assert got == names and len(names) > 300
     assert find_licenses(table("documents", [])).count() == 0
+
+
+@pytest.mark.parametrize(
+    "text, licence",
+    [
+        ("Licensed under the MIT License.", "MIT"),
+        ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+        ("It is distributed under the terms of the GNU General Public License, version 2.", "GPL-2.0"),
+        ("You can use it under the GNU Lesser General Public License v3 or later", "LGPL-3.0"),
+        ("available under the ISC license", "ISC"),
+        ("This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+         "publish, use, compile, sell, or distribute this software, either in source code form or as a binary, for any "
+         "purpose, commercial or non-commercial, and by any means", "Unlicense"),
+    ],
+)
+def test_usual_wordings(text, licence):
+    for around in ("{}", "some words before {} and after it"):
+        assert [f["license"] for f in Notices().find(around.format(text).encode())] == [licence]
+
+
+def test_every_wording_names_one_licence():
+    notices = Notices()
+    for name, text in NOTICES + SHORT_FORMS:
+        assert {f["license"] for f in notices.find(text.encode())} == {name}, text
+
+
+def test_plain_prose_names_none_and_very_long_texts_are_read_whole():
+    notices = Notices()
+    prose = b"Under the terms of the contract the general public may visit the source of the river with or without a guide. "
+    assert notices.find(prose * 20_000) == []
+    found = notices.find(prose * 20_000 + b"Released under the BSD 3-Clause License")
+    assert [f["license"] for f in found] == ["BSD"] and found[0]["first_word"] > 400_000

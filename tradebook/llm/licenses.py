@@ -8,12 +8,15 @@ shingles that are really there decides.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradebook.llm.license_texts import NOTICES, SHORT_FORMS
 from tradebook.llm.rows import read_table
 from tradebook.llm.words import IN_PLAIN_WORD, SHINGLE_WORDS, windows, word_hashes
 
@@ -21,21 +24,6 @@ BANDS = 12
 #: Percent of a notice's shingles that a text needs.
 CONTAINED = 80
 
-#: Usual notices of common licences; case and punctuation make no difference.
-NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("proprietary", "All rights reserved"),
-)
-
 _random = np.random.default_rng(6)
 _MASKS = _random.integers(0, 1 << 63, (BANDS, 1), dtype=np.uint64)
 _FACTORS = _random.integers(0, 1 << 63, (BANDS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -58,41 +46,60 @@ def window_minima(shingles: np.ndarray, size: int) -> tuple[int, np.ndarray]:
 
 
 class Notices:
-    """Licence notices by their length in words, ready to be looked up."""
+    """Licence notices by the width of their shingles and their length, ready to be looked up."""
 
-    def __init__(self, notices: tuple[tuple[str, str], ...] = NOTICES):
-        self.by_length = {}
+    def __init__(self, notices: tuple[tuple[str, str], ...] = NOTICES + SHORT_FORMS):
+        self.by_width = {}
         for name, text in notices:
             words = word_hashes(text.encode(), in_word=IN_PLAIN_WORD)
-            own = windows(words, min(len(words), SHINGLE_WORDS))
-            sieve, some = self.by_length.setdefault(len(words), (np.zeros((BANDS, _SIEVE), bool), []))
+            width = min(len(words), SHINGLE_WORDS)
+            own = windows(words, width)
+            known, by_size = self.by_width.setdefault(width, (np.zeros(_SIEVE, bool), {}))
+            known[own % _SIEVE] = True
+            sieve, some = by_size.setdefault(len(own), (np.zeros((BANDS, _SIEVE), bool), []))
             _, least = window_minima(own, len(own))
             for band, values in enumerate(least):
                 sieve[band, values % _SIEVE] = True
             some.append((name, np.unique(own)))
 
     def find(self, text: bytes) -> list[dict]:
-        """Per licence the percentage of its best notice that the text holds, and where in words."""
-        words, best, shingles = word_hashes(text, in_word=IN_PLAIN_WORD), {}, {}
-        for length, (sieve, notices) in self.by_length.items():
-            width = min(length, SHINGLE_WORDS)
-            own = shingles.setdefault(width, windows(words, width))
-            size = length - width + 1
-            stride, least = window_minima(own, size)
-            near = np.zeros(least.shape[1], bool)
-            for band, values in enumerate(least):
-                near |= sieve[band, values % _SIEVE]
-            for at in np.flatnonzero(near) * stride:
-                first = max(0, int(at) - stride)
-                region = own[first : at + size + stride]
-                for name, notice in notices:
-                    there = np.isin(region, notice)
-                    contained = 100 * len(np.unique(region[there])) // len(notice)
-                    if contained >= CONTAINED:
-                        best[name] = max(best.get(name, (0, 0)), (contained, -first - int(there.argmax())))
+        """Per licence the percentage of its best notice that the text holds, and where in words.
+
+        Only windows around enough shingles of some notice are hashed; no others can hold one.
+        """
+        words, best = word_hashes(text, in_word=IN_PLAIN_WORD), {}
+        for width, (known, by_size) in self.by_width.items():
+            own = windows(words, width)
+            hits = np.flatnonzero(known[own % _SIEVE])
+            for size, (sieve, notices) in by_size.items() if len(hits) else ():
+                some = hits[np.isin(own[hits], np.concatenate([notice for _, notice in notices]))]
+                needed = min(len(notice) for _, notice in notices) * CONTAINED / 100
+                enough = np.searchsorted(some, some + 2 * size) - np.arange(len(some)) >= needed
+                some = some[enough]
+                for near in np.split(some, np.flatnonzero(np.diff(some) > 2 * size + 64) + 1) if len(some) else ():
+                    start = max(0, int(near[0]) - size)
+                    for name, contained, at in matches(own[start : near[-1] + 3 * size], size, sieve, notices):
+                        best[name] = max(best.get(name, (0, 0)), (contained, -start - at))
         return [{"license": name, "contained": c, "first_word": -at} for name, (c, at) in sorted(best.items())]
 
 
+def matches(shingles: np.ndarray, size: int, sieve: np.ndarray, notices: list) -> Iterator[tuple[str, int, int]]:
+    """Notices of ``size`` shingles that windows contain: the name, the percentage and the first shingle."""
+    # The last shingle again and again, so that windows also reach over the end of the text.
+    stride, least = window_minima(np.concatenate([shingles, np.repeat(shingles[-1:], size)]), size)
+    near = np.zeros(least.shape[1], bool)
+    for band, values in enumerate(least):
+        near |= sieve[band, values % _SIEVE]
+    for at in np.flatnonzero(near) * stride:
+        first = max(0, int(at) - stride)
+        region = shingles[first : at + size + stride]
+        for name, notice in notices:
+            there = np.isin(region, notice)
+            contained = 100 * len(np.unique(region[there])) // len(notice)
+            if contained >= CONTAINED:
+                yield name, contained, first + int(there.argmax())
+
+
 def licenses_in(text: Column, notices: Notices) -> Column:
     fields = [("license", T.StringType(), pa.string()), ("contained", T.LongType(), pa.int64()), ("first_word", T.LongType(), pa.int64())]
 
@@ -104,7 +111,7 @@ def licenses_in(text: Column, notices: Notices) -> Column:
     return search(text.cast("binary"))
 
 
-def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES + SHORT_FORMS) -> DataFrame:
     """A row for each row of ``docs`` and licence whose notice it holds; none for a null or empty text."""
     found = docs.select("doc_id", F.explode(licenses_in(F.col("text"), Notices(notices))).alias("found"))
     return found.select("doc_id", "found.*")
