@@ -28,6 +28,8 @@ _random = np.random.default_rng(6)
 _MASKS = _random.integers(0, 1 << 63, (BANDS, 1), dtype=np.uint64)
 _FACTORS = _random.integers(0, 1 << 63, (BANDS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SIEVE = 1 << 16
+#: The bits of a shingle that tell at once that most of them are in no notice.
+_ANY = np.uint64((1 << 20) - 1)
 
 
 def window_minima(shingles: np.ndarray, size: int) -> tuple[int, np.ndarray]:
@@ -49,13 +51,14 @@ class Notices:
     """Licence notices by the width of their shingles and their length, ready to be looked up."""
 
     def __init__(self, notices: tuple[tuple[str, str], ...] = NOTICES + SHORT_FORMS):
-        self.by_width = {}
+        self.by_width, self.shingles = {}, {}
         for name, text in notices:
             words = word_hashes(text.encode(), in_word=IN_PLAIN_WORD)
             width = min(len(words), SHINGLE_WORDS)
             own = windows(words, width)
-            known, by_size = self.by_width.setdefault(width, (np.zeros(_SIEVE, bool), {}))
-            known[own % _SIEVE] = True
+            known, by_size = self.by_width.setdefault(width, (np.zeros(int(_ANY) + 1, bool), {}))
+            known[own & _ANY] = True
+            self.shingles[width] = np.union1d(self.shingles.get(width, own), own)
             sieve, some = by_size.setdefault(len(own), (np.zeros((BANDS, _SIEVE), bool), []))
             _, least = window_minima(own, len(own))
             for band, values in enumerate(least):
@@ -70,7 +73,8 @@ class Notices:
         words, best = word_hashes(text, in_word=IN_PLAIN_WORD), {}
         for width, (known, by_size) in self.by_width.items():
             own = windows(words, width)
-            hits = np.flatnonzero(known[own % _SIEVE])
+            hits = np.flatnonzero(known[own & _ANY])
+            hits = hits[np.isin(own[hits], self.shingles[width])] if len(hits) else hits
             for size, (sieve, notices) in by_size.items() if len(hits) else ():
                 some = hits[np.isin(own[hits], np.concatenate([notice for _, notice in notices]))]
                 needed = min(len(notice) for _, notice in notices) * CONTAINED / 100
