@@ -29,41 +29,63 @@ def trailing_aggregates(
     tie_order: Sequence[str],
     duration: timedelta,
     aggs: dict[str, tuple[str, Column]],
+    sliced: bool = True,
 ) -> DataFrame:
     """Add one column per ``aggs`` entry ``name -> (kind, value)``, kind one of sum, count, min, max,
     over the rows of the key later than ``duration`` ago, up to and including the current one.
 
     Rows at the same time count when they come earlier in ``tie_order``, whose columns are numbers.
-    Nulls are skipped; sum, min and max are null when no value is present.
+    Nulls are skipped; sum, min and max are null when no value is present. Without ``sliced`` each key
+    is scanned in one piece, and rows that already lie together by some of ``keys`` are not moved.
     """
     width = duration // timedelta(microseconds=1)
     if width < 1:
         raise ValueError("the window needs a duration")
     keys, input_cols = list(keys), list(df.columns)
+    other_cols = [c for c in input_cols if c not in keys]
     micros = epoch_micros(ts_col)
     tiled = df.withColumn("_tile", micros - F.pmod(micros, F.lit(width)))
     tile_keys = [*keys, "_tile"]
-    week = time_slice(ts_col)
+    week, back_week, back_slice = None, None, None
+    if sliced:
+        week = time_slice(ts_col)
+        back_week, back_slice = -week, F.floor(F.col("_back") / F.lit(WEEK_SECONDS * 1_000_000))
     ascending = [F.col(c).asc() for c in (ts_col, *tie_order)]
     descending = [F.col(c).desc() for c in (ts_col, *tie_order)]
     so_far = {f"_f_{n}": spec for n, spec in aggs.items()}
     from_here = {f"_b_{n}": spec for n, spec in aggs.items()}
+
+    def stream(rows: DataFrame, payload: Column) -> DataFrame:
+        """Every row twice: as a fact of its own tile, and as a probe into the tile before."""
+        tie, rest = F.struct(*[(-F.col(c)).alias(c) for c in tie_order]), F.struct(*from_here)
+
+        def event(tile: Column, back: Column, is_fact: bool) -> Column:
+            # A probe comes before the facts of its own time: the left edge isn't in the window.
+            fact = F.lit(is_fact)
+            return F.struct(
+                tile.alias("_tile"),
+                back.alias("_back"),
+                fact.alias("_is_fact"),
+                F.when(fact, tie).alias("_tie"),
+                F.when(fact, rest).alias("_rest"),
+                F.when(~fact, payload).alias("_row"),
+            )
+
+        probe, own = event(F.col("_tile") - width, width - micros, False), event(F.col("_tile"), -micros, True)
+        return rows.select(*keys, F.inline(F.array(probe, own)))
+
     scanned = running_aggregates(tiled, tile_keys, ascending, so_far, week)
-    facts = running_aggregates(tiled, tile_keys, descending, from_here, -week).select(
-        *tile_keys,
-        (-micros).alias("_back"),
-        F.lit(1).alias("_is_fact"),
-        F.struct(*[(-F.col(c)).alias(c) for c in tie_order]).alias("_tie"),
-        F.struct(*from_here).alias("_rest"),
+    scanned = running_aggregates(scanned, tile_keys, descending, from_here, back_week, tiled)
+    without_rows = stream(running_aggregates(tiled, tile_keys, descending, from_here, back_week), F.lit(0)) if sliced else None
+    answered = running_last(
+        stream(scanned, F.struct(*other_cols, *so_far)),
+        tile_keys,
+        ["_back", "_is_fact", "_tie"],
+        ["_rest"],
+        back_slice,
+        without_rows,
     )
-    # A probe comes before the facts of its own time: the left edge isn't in the window.
-    probe = [*keys, (F.col("_tile") - width).alias("_tile"), (width - micros).alias("_back"), F.lit(0).alias("_is_fact")]
-    probes = scanned.select(*probe, F.struct(*input_cols, *so_far).alias("_row"))
-    stream = probes.unionByName(facts, allowMissingColumns=True)
-    without_rows = tiled.select(*probe).unionByName(facts, allowMissingColumns=True)
-    back_slice = F.floor(F.col("_back") / F.lit(WEEK_SECONDS * 1_000_000))
-    answered = running_last(stream, tile_keys, ["_back", "_is_fact", "_tie"], ["_rest"], back_slice, without_rows)
-    answered = answered.filter("_is_fact = 0").select("_row.*", "_rest")
+    answered = answered.filter("NOT _is_fact").select(*keys, "_row.*", "_rest")
 
     def merged(name: str, kind: str) -> Column:
         now, earlier = F.col(f"_f_{name}"), F.col(f"_rest._b_{name}")

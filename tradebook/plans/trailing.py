@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebook.operators.legs import TRADE_COLS, build_legs
 from tradebook.operators.rolling import trailing_aggregates
-from tradebook.operators.scan import running_last, time_slice
+from tradebook.operators.scan import running_last, scan_by_load
 from tradebook.operators.summary import attach_quotes
 from tradebook.plans.inputs import Inputs
 from tradebook.plans.report import save_report
@@ -46,6 +46,10 @@ def trailing_legs(inputs: Inputs) -> DataFrame:
 
 def trailing_ledger_rows(legs: DataFrame, duration: timedelta = YEAR) -> DataFrame:
     """Per leg, trailing same-side statistics, then every column carried forward."""
+    return scan_by_load(legs, "account_id", lambda rows, slices: _trailing_scan(rows, slices, duration))
+
+
+def _trailing_scan(legs: DataFrame, slices: Column | None, duration: timedelta) -> DataFrame:
     stats = trailing_aggregates(
         legs,
         ["account_id", "coin", "side"],
@@ -58,6 +62,7 @@ def trailing_ledger_rows(legs: DataFrame, duration: timedelta = YEAR) -> DataFra
             "_first": ("min", F.col("ts")),
             "_last": ("max", F.col("ts")),
         },
+        sliced=slices is not None,
     )
     price = F.try_divide(F.col("_amt"), F.col("_qty"))
     buy = F.col("side") == "BUY"
@@ -76,7 +81,7 @@ def trailing_ledger_rows(legs: DataFrame, duration: timedelta = YEAR) -> DataFra
         F.when(buy, F.lit(0)).otherwise(F.lit(1)).alias("side_rank"),
     )
     order = ["ts", "side_rank", "leg_rank", "seq"]
-    return running_last(sided, ["account_id", "coin"], order, list(FILLED_COLS), time_slice("ts"))
+    return running_last(sided, ["account_id", "coin"], order, list(FILLED_COLS), slices)
 
 
 def trailing_ledger(spark: SparkSession, root: str, duration: timedelta = YEAR) -> DataFrame:
@@ -115,20 +120,12 @@ def trailing_report(
 
 def rolling_usd_volume_360d(spark: SparkSession, root: str, duration: timedelta = YEAR) -> DataFrame:
     """Trailing sum, min and max of leg USD amounts per account and coin."""
-    inputs = Inputs(spark, root)
-    legs = inputs.legs
-    out = trailing_aggregates(
-        legs,
-        ["account_id", "coin"],
-        "ts",
-        ["leg_rank", "seq"],
-        duration,
-        {
-            "usd_amount_roll_sum": ("sum", F.col("usd_amount")),
-            "usd_amount_roll_min": ("min", F.col("usd_amount")),
-            "usd_amount_roll_max": ("max", F.col("usd_amount")),
-        },
-    )
-    return out.select(
+    kinds = {f"usd_amount_roll_{kind}": (kind, F.col("usd_amount")) for kind in ("sum", "min", "max")}
+
+    def scan(legs: DataFrame, slices: Column | None) -> DataFrame:
+        order = ["leg_rank", "seq"]
+        return trailing_aggregates(legs, ["account_id", "coin"], "ts", order, duration, kinds, sliced=slices is not None)
+
+    return scan_by_load(Inputs(spark, root).legs, "account_id", scan).select(
         "account_id", "seq", "is_synthetic", "ts", "coin", "usd_amount_roll_sum", "usd_amount_roll_min", "usd_amount_roll_max"
     )
