@@ -215,3 +215,44 @@ def test_rolling_aggregate_names_and_forward_fill_default(spark):
     assert [r.v_roll_max for r in out.orderBy("seq").collect()] == [None, 5.0, 5.0]
     filled = forward_fill(df, ["k"], ["ts", "seq"], ["v"], default=0.0)
     assert [r.v for r in filled.orderBy("seq").collect()] == [0.0, 5.0, 5.0]
+
+
+def test_busy_accounts_are_scanned_in_slices_with_the_same_result(spark, monkeypatch):
+    from tradebook.operators import scan
+    from tradebook.plans.trailing import trailing_ledger_rows
+
+    rnd = random.Random(8)
+    legs = [
+        (rnd.choice([1, 1, 1, 2, 3]), i, rnd.randrange(3), False, T0 + timedelta(hours=rnd.randrange(0, 12_000)), rnd.choice("AB"),
+         "USDT", "P", rnd.choice(["BUY", "SELL"]), float(rnd.randrange(1, 9)), None, 2.0, float(rnd.randrange(9)))
+        for i in range(300)
+    ]
+    df = spark.createDataFrame(
+        legs,
+        "account_id long, seq long, leg_rank int, is_synthetic boolean, ts timestamp_ntz, coin string, quote string, pair string, "
+        "side string, qty double, price double, usd_price double, usd_amount double",
+    )
+
+    def rounded(rows):
+        # Sums differ in their last digits, as they are added up in another order.
+        return sorted(repr([(n, round(v, 9) if isinstance(v, float) else v) for n, v in sorted(r.asDict().items())]) for r in rows)
+
+    def results():
+        return rounded(running_ledger(df, numbered=True).collect()), rounded(trailing_ledger_rows(df).collect())
+
+    whole = results()
+    monkeypatch.setattr(scan, "MOST_ROWS", 100)
+    assert results() == whole
+
+
+@pytest.mark.parametrize("job", ["ledger", "trailing"])
+def test_accounts_with_few_rows_move_once(spark, job):
+    from tradebook.plans.trailing import trailing_ledger_rows
+
+    rows = [(1, i, 0, T0 + timedelta(days=i), "A", "BUY", 1.0, 1.0, 1.0) for i in range(5)]
+    legs = spark.createDataFrame(
+        rows, "account_id long, seq long, leg_rank int, ts timestamp_ntz, coin string, side string, qty double, usd_price double, usd_amount double"
+    )
+    unset = {"price": F.lit(1.0), "is_synthetic": F.lit(False), "pair": F.lit("P"), "quote": F.lit("Q")}
+    moved = running_ledger(legs, numbered=True) if job == "ledger" else trailing_ledger_rows(legs.withColumns(unset))
+    assert moved._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
