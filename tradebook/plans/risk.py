@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradebook.plans.inputs import Inputs
 from tradebook.plans.report import summary_table
+from tradebook.session import gather
 
 
 def pair_closes(tickers: DataFrame) -> DataFrame:
@@ -41,13 +42,14 @@ def daily_gains(ledger: DataFrame, tickers: DataFrame) -> DataFrame:
     last_day = ledger.agg(F.max(F.to_date("ts")).alias("traded")).crossJoin(
         tickers.agg(F.max(F.to_date("snapshot_at")).alias("listed"))
     )
+    # An account's days, far more than its trades, are then made and summed up where its trades are.
     spans = (
-        states.filter("day IS NOT NULL")
+        gather(states.filter("day IS NOT NULL"), "account_id")
         .withColumns({"traded_at": F.last("traded_at", ignorenulls=True).over(by_day), "next_day": F.lead("day").over(by_day)})
         .crossJoin(F.broadcast(last_day.select(F.greatest("traded", "listed").alias("last_day"))))
         .withColumn("until", F.coalesce(F.date_sub("next_day", 1), "last_day"))
         .withColumn("pair", F.concat("coin", F.lit("USDT")))
-        .join(daily_prices(pair_closes(tickers)), "pair", "left")
+        .join(F.broadcast(daily_prices(pair_closes(tickers))), "pair", "left")
     )
 
     def gain_on(day):
