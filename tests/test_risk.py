@@ -1,5 +1,6 @@
 """Drawdowns and values at risk against plain loops over days."""
 
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from math import ceil
@@ -109,3 +110,10 @@ def test_small_cases_of_daily_gains(spark):
     assert gains == {(1, 1): 0, (1, 2): 0, (1, 3): 4, (1, 4): 4, (1, 5): -2, (1, 6): -2, (2, 4): 0, (2, 5): 0, (2, 6): 0}
     unpriced = risk.daily_gains(ledger, spark.createDataFrame([], schema)).collect()
     assert {r.gain for r in unpriced} == {0} and max(r.day for r in unpriced) == date(2021, 1, 5)
+
+
+@pytest.mark.parametrize("job", [risk.account_gain_drawdown, risk.account_value_at_risk])
+def test_days_of_accounts_are_not_shuffled(spark, sf_root, job):
+    plan = job(spark, sf_root)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(account_id" in plan
+    assert not re.search(r"hashpartitioning\(account_id#\w+, day#", plan)

@@ -107,23 +107,31 @@ def account_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
         .filter(F.date_diff("day", "day_before") == 1)
         .select("pair", "day", (F.col("close") / F.col("close_before") - 1).alias("move"))
     )
-    scenarios = moves.agg(F.collect_set("day").alias("days"))
-    moves_of = moves.groupBy("pair").agg(F.collect_list(F.struct("day", "move")).alias("moves"))
+    scenarios = moves.select("day").distinct()
+    # Every pair has every scenario, also those in which it doesn't move.
+    moves_of = (
+        moves.select("pair").distinct().crossJoin(F.broadcast(scenarios)).join(moves, ["pair", "day"], "left")
+        .groupBy("pair").agg(F.collect_list(F.struct("day", F.coalesce("move", F.lit(0.0)).alias("move"))).alias("moves"))
+    )
+    still = scenarios.agg(F.collect_list(F.struct("day", F.lit(0.0).alias("move"))).alias("still"))
+    # An account's losses, far more than its holdings, are then made and summed up where its holdings are.
     holdings = (
-        summary_table(inputs)
-        .filter("market_value > 0")
-        .select("account_id", "market_value", F.concat("coin", F.lit("USDT")).alias("pair"))
-        .join(moves_of, "pair", "left")
+        gather(summary_table(inputs).filter("market_value > 0").select("account_id", "coin", "market_value"), "account_id")
+        .withColumn("pair", F.concat("coin", F.lit("USDT")))
+        .join(F.broadcast(moves_of), "pair", "left")
     )
     values = holdings.groupBy("account_id").agg(
         F.sum("market_value").alias("total_value"),
         F.sum(F.when(F.col("moves").isNull(), F.col("market_value")).otherwise(0.0)).alias("unmodelled_value"),
     )
-    loss = F.transform("moves", lambda m: F.struct(m["day"].alias("day"), (-F.col("market_value") * m["move"]).alias("loss")))
-    moved = holdings.select("account_id", F.inline(loss))
-    # Each account has every scenario, also those in which none of its coins moves.
-    unmoved = values.crossJoin(F.broadcast(scenarios)).select("account_id", F.explode("days").alias("day"), F.lit(0.0).alias("loss"))
-    losses = moved.union(unmoved.select("account_id", "day", "loss")).groupBy("account_id", "day").agg(F.sum("loss").alias("loss"))
+    loss = (-F.col("market_value") * F.col("scenario.move")).alias("loss")
+    losses = (
+        holdings.crossJoin(F.broadcast(still))
+        .select("account_id", "market_value", F.explode(F.coalesce("moves", "still")).alias("scenario"))
+        .select("account_id", "scenario.day", loss)
+        .groupBy("account_id", "day")
+        .agg(F.sum("loss").alias("loss"))
+    )
     # One entry a day, the least gain first.
     ranked = F.array_sort(F.collect_list(F.struct((-F.col("loss")).alias("gain"), "day"))).alias("ranked")
     tail = F.slice("ranked", 1, F.ceil(F.size("ranked") / 20).cast("int"))
