@@ -9,11 +9,11 @@ Quantities are exact decimals, so that a sold-out coin leaves no remainder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradebook.operators.ledger import KEY, ORDER
-from tradebook.operators.scan import running_aggregates, running_last, time_slice
+from tradebook.operators.scan import running_aggregates, running_last, scan_by_load
 from tradebook.session import materialize
 
 QUANTITY = "decimal(38,14)"
@@ -32,13 +32,17 @@ def match_lots(spark: SparkSession, legs: DataFrame) -> DataFrame:
     traded = legs.select(*KEY, *ORDER, "side", "is_synthetic", "usd_price", quantity.alias("q")).filter("q > 0")
     is_buy = F.col("side") == "BUY"
     sums = {"bought": ("sum", F.when(is_buy, F.col("q"))), "sold": ("sum", F.when(~is_buy, F.col("q")))}
-    summed = running_aggregates(traded, KEY, ORDER, sums, time_slice("ts"))
-    summed = summed.withColumns({n: F.coalesce(F.col(n), zero) for n in sums})
     short = F.col("sold") - F.col("bought")
     short_before = F.when(is_buy, short + F.col("q")).otherwise(short - F.col("q"))
     shorts = {"uncovered": ("max", short), "uncovered_before": ("max", short_before)}
-    scanned = running_aggregates(summed, KEY, ORDER, shorts, time_slice("ts"))
-    scanned = scanned.withColumns({n: F.greatest(F.col(n), zero) for n in shorts})
+
+    def scan(rows: DataFrame, slices: Column | None) -> DataFrame:
+        summed = running_aggregates(rows, KEY, ORDER, sums, slices)
+        summed = summed.withColumns({n: F.coalesce(F.col(n), zero) for n in sums})
+        scanned = running_aggregates(summed, KEY, ORDER, shorts, slices)
+        return scanned.withColumns({n: F.greatest(F.col(n), zero) for n in shorts})
+
+    scanned = scan_by_load(traded, "account_id", scan)
     start = F.when(is_buy, F.col("bought") - F.col("q")).otherwise(F.col("sold") - F.col("q") - F.col("uncovered_before"))
     end = F.when(is_buy, F.col("bought")).otherwise(F.col("sold") - F.col("uncovered"))
     leg = F.struct("seq", "is_synthetic", "ts", "usd_price", start.cast(QUANTITY).alias("start"))
@@ -53,15 +57,25 @@ def match_lots(spark: SparkSession, legs: DataFrame) -> DataFrame:
         ),
         "lot_intervals",
     )
-    lines = intervals.groupBy(*KEY).agg(
-        F.max("end").alias("length"),
-        F.ceil(F.count("*") / SLICE_ENDS).alias("slices"),
-        F.coalesce(F.max(F.when(F.col("sale").isNotNull(), F.col("end"))), zero).alias("covered"),
-    )
-    back_slice = -F.floor(F.col("end").cast("double") / F.col("length").cast("double") * F.col("slices"))
-    ends = intervals.filter("end > coalesce(lot.start, sale.start)").join(lines, list(KEY)).withColumn("back", -F.col("end"))
-    # Backwards, so that each end sees the lot and the sale that end there or next.
-    pieces = running_last(ends.withColumn("is_sale", F.col("sale").isNotNull()), KEY, ["back", "is_sale"], ["lot", "sale"], back_slice)
-    begin = F.greatest("lot.start", F.coalesce("sale.start", "covered"))
+    last_sold = F.max(F.when(F.col("sale").isNotNull(), F.col("end")))
+
+    def match(rows: DataFrame, slices: Column | None) -> DataFrame:
+        back_slice = None
+        if slices is None:
+            lined = rows.withColumn("covered", last_sold.over(Window.partitionBy(*KEY)))
+        else:
+            lines = rows.groupBy(*KEY).agg(
+                F.max("end").alias("length"), F.ceil(F.count("*") / SLICE_ENDS).alias("slices"), last_sold.alias("covered")
+            )
+            lined = rows.join(lines, list(KEY))
+            back_slice = -F.floor(F.col("end").cast("double") / F.col("length").cast("double") * F.col("slices"))
+        ends = lined.filter("end > coalesce(lot.start, sale.start)")
+        ends = ends.withColumns({"back": -F.col("end"), "is_sale": F.col("sale").isNotNull()})
+        # Backwards, so that each end sees the lot and the sale that end there or next.
+        matched = running_last(ends, KEY, ["back", "is_sale"], ["lot", "sale"], back_slice)
+        return matched.select(*KEY, "lot", "sale", "end", "covered")
+
+    pieces = scan_by_load(intervals, "account_id", match)
+    begin = F.greatest("lot.start", F.coalesce("sale.start", "covered", zero))
     matched = pieces.select(*KEY, "lot", "sale", (F.col("end") - begin).cast(QUANTITY).alias("qty")).filter("qty > 0")
     return matched.unionByName(intervals.filter("uncovered > 0").select(*KEY, "lot", "sale", F.col("uncovered").alias("qty")))
