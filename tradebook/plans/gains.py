@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradebook.functions import epoch_seconds
-from tradebook.operators.ledger import KEY, ORDER, running_ledger
+from tradebook.operators.ledger import KEY, ORDER, ledger_scan
 from tradebook.operators.lots import match_lots
-from tradebook.operators.scan import running_aggregates, time_slice
+from tradebook.operators.scan import running_aggregates, scan_by_load
 from tradebook.plans.inputs import Inputs
+from tradebook.session import materialize
 
 FEE_LEDGER_COLS = (
     "account_id", "seq", "leg_rank", "coin", "ts", "side", "qty", "cum_fee_qty", "avg_buy_price", "held_qty", "realized_pnl",
@@ -96,13 +97,16 @@ def fee_adjusted_ledger(spark: SparkSession, root: str) -> DataFrame:
     don't change the average; before a coin's first buy a fee has no cost.
     """
     inputs = Inputs(spark, root)
-    ledger = running_ledger(inputs.legs.unionByName(fee_legs(inputs), allowMissingColumns=True))
+    legs = inputs.legs.unionByName(materialize(spark, fee_legs(inputs), "fee_legs"), allowMissingColumns=True)
     fee = F.when(F.col("side") == "FEE", F.col("qty"))
     unit_cost = F.when(F.col("coin").isin("USDT", "USD"), F.lit(1.0)).otherwise(F.col("avg_buy_price"))
     sums = {"cum_fee_qty": ("sum", fee), "fee_cost": ("sum", fee * unit_cost)}
-    charged = running_aggregates(ledger, KEY, ORDER, sums, time_slice("ts"))
+
+    def scan(rows: DataFrame, slices: Column | None) -> DataFrame:
+        return running_aggregates(ledger_scan(rows, slices), KEY, ORDER, sums, slices)
+
     paid = F.coalesce("cum_fee_qty", F.lit(0.0))
-    return charged.withColumns(
+    return scan_by_load(legs, "account_id", scan).withColumns(
         {
             "cum_fee_qty": paid,
             "held_qty": F.col("held_qty") - paid,
