@@ -256,3 +256,14 @@ def test_accounts_with_few_rows_move_once(spark, job):
     unset = {"price": F.lit(1.0), "is_synthetic": F.lit(False), "pair": F.lit("P"), "quote": F.lit("Q")}
     moved = running_ledger(legs, numbered=True) if job == "ledger" else trailing_ledger_rows(legs.withColumns(unset))
     assert moved._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_tasks_of_a_scan_follow_the_number_of_rows(spark, monkeypatch):
+    from tradebook.operators import scan
+
+    monkeypatch.setattr(scan, "TASK_ROWS", 100)
+    rows = spark.range(2_000).select((F.col("id") % 500).alias("account_id"), F.current_timestamp().alias("ts"))
+    parts = []
+    scan.scan_by_load(rows, "account_id", lambda part, slices: parts.append(part.rdd.getNumPartitions()) or part)
+    assert parts == [20]
+    assert [scan.task_count(n, 8) for n in (0, 99, 1_000)] == [1, 1, 10]
