@@ -10,7 +10,7 @@ from tradebook.plans.inputs import Inputs
 from tradebook.session import materialize, run_dir
 from tradebook.sinks.bucketed import BucketedTable, account_order_bucket
 from tradebook.sinks.tables import read_if_written
-from tradebook.sources.orders import CURRENT_COLS, current_orders_with_version, latest_versions
+from tradebook.sources.orders import CURRENT_COLS, latest_versions, order_versions
 
 REFRESH_COLS = (
     "account_id", "seq", "is_synthetic", "position", "ts", "coin", "side", "held_qty", "avg_buy_price", "realized_pnl",
@@ -94,7 +94,7 @@ def _commit(spark: SparkSession, store: str, version: int, ledger: DataFrame, ma
     version current and a rerun simply rewrites the unfinished version.
     """
     path = f"{store}/ledger/v={version:06d}"
-    ledger.write.mode("overwrite").parquet(path)
+    ledger.write.mode("overwrite").option("compression", "zstd").parquet(path)
     row = spark.range(1).select(
         F.lit(version).alias("version"), F.lit(str(mark)).cast("timestamp_ntz").alias("mark"), F.lit(path).alias("path")
     )
@@ -109,8 +109,8 @@ def current_version(spark: SparkSession, store: str):
 
 def _merged_orders(spark: SparkSession, store: str, exports: DataFrame) -> DataFrame:
     """The store's current orders after merging rows of ``exports``."""
-    orders = BucketedTable(spark, f"{store}/orders", account_order_bucket(16))
-    batch = current_orders_with_version(exports)
+    orders = BucketedTable(spark, f"{store}/orders", account_order_bucket(16, spread=1), gather=False)
+    batch = order_versions(exports)  # the merge picks the latest ones
     orders.merge(orders.next_batch(), batch, latest_versions)
     stored = orders.read()
     return (batch if stored is None else stored).select(*CURRENT_COLS)
