@@ -6,6 +6,7 @@ and never leaves half a table visible.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,26 +52,34 @@ def write_table(df: DataFrame, out_dir: str, name: str, formats=("parquet",), mo
     return paths
 
 
-def publish_report_tables(
-    spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, stamp: str, order: dict[str, list[str]] | None = None
-) -> DataFrame:
-    """Write each table under ``<out_dir>/<name>/report_date=<stamp>``; ``order`` names
-    the columns each table's files are sorted by (within partitions, no shuffle).
+def publish_table(df: DataFrame, out_dir: str, name: str, stamp: str, order: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` under ``<out_dir>/<name>/report_date=<stamp>`` and return it as written; its files are
+    sorted by ``order`` (within partitions, no shuffle).
 
     Only the stamped day's folder is replaced, also by an empty table, so rerunning a day
-    is idempotent and other days stay untouched. Returns (table_name, report_stamp,
-    row_count), counted from what was written.
+    is idempotent and other days stay untouched.
     """
-    counts = []
-    for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}/report_date={stamp}"
-        if order and name in order:
-            df = df.sortWithinPartitions(*order[name])
-        df.write.mode("overwrite").parquet(path)
-        written = spark.read.schema(df.schema).parquet(path)
-        counts.append(
-            written.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), F.lit(stamp).alias("report_stamp"), "row_count"
-            )
+    path = f"{out_dir.rstrip('/')}/{name}/report_date={stamp}"
+    if order:
+        df = df.sortWithinPartitions(*order)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def count_published(tables: dict[str, DataFrame], stamp: str) -> DataFrame:
+    """(table_name, report_stamp, row_count) of written tables."""
+    counts = [
+        written.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(stamp).alias("report_stamp"), "row_count"
         )
+        for name, written in tables.items()
+    ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def publish_report_tables(
+    spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, stamp: str, order: dict[str, list[str]] | None = None
+) -> DataFrame:
+    """Publish each table for the day ``stamp``, sorted by its columns in ``order``, and count what was written."""
+    written = {name: publish_table(df, out_dir, name, stamp, (order or {}).get(name, ())) for name, df in tables.items()}
+    return count_published(written, stamp)
