@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tradebook.operators import lots
+from tradebook.operators import lots, scan
 from tradebook.plans import gains, report
 
 LEGS = (
@@ -56,6 +56,23 @@ def test_lots_equal_a_plain_loop(spark, monkeypatch, slice_ends):
     assert got == plain_lots(legs)
 
 
+@pytest.mark.parametrize("most_rows", [200_000, 3])
+def test_parts_of_a_sale_are_numbered_with_the_uncovered_rest_last(spark, monkeypatch, most_rows):
+    monkeypatch.setattr(scan, "MOST_ROWS", most_rows)
+    day = [datetime(2021, 1, 1) + timedelta(days=n) for n in range(6)]
+    legs = [
+        (1, 1, 0, False, day[0], "ABC", "BUY", 2.0, 5.0),
+        (1, 2, 0, False, day[1], "ABC", "BUY", 1.0, 6.0),
+        (1, 3, 0, False, day[2], "ABC", "SELL", 4.0, 7.0),
+        (1, 4, 0, False, day[3], "ABC", "SELL", 0.5, 7.0),
+        (1, 5, 0, False, day[4], "XYZ", "SELL", 3.0, 8.0),  # never bought
+    ]
+    pieces = lots.match_lots(spark, spark.createDataFrame(legs, LEGS)).collect()
+    assert sorted((p.sale.seq, p.part, p.lot and p.lot.seq, float(p.qty)) for p in pieces) == [
+        (3, 1, 1, 2.0), (3, 2, 2, 1.0), (3, 3, None, 1.0), (4, 1, None, 0.5), (5, 1, None, 3.0),
+    ]
+
+
 def test_reports_by_lots(spark, sf_root):
     legs = [tuple(r) for r in report.valued_legs(spark, sf_root).select(
         "account_id", "seq", "leg_rank", "is_synthetic", "ts", "coin", "side", "qty", "usd_price").collect()]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebook.functions import epoch_seconds
@@ -52,7 +52,6 @@ def capital_gains_report(spark: SparkSession, root: str) -> DataFrame:
     of a sale's parts, without purchase date, cost and gain.
     """
     legs = Inputs(spark, root).legs.withColumn("qty", F.col("qty").cast("decimal(30,8)"))
-    parts = Window.partitionBy(*KEY, "sale.seq", "sale.is_synthetic").orderBy(F.col("lot.start").asc_nulls_last())
     quantity = F.col("qty").cast("double")
     proceeds, cost = quantity * F.col("sale.usd_price"), quantity * F.col("lot.usd_price")
     held_seconds = epoch_seconds("sale.ts") - epoch_seconds("lot.ts")
@@ -63,7 +62,7 @@ def capital_gains_report(spark: SparkSession, root: str) -> DataFrame:
             *KEY,
             F.col("sale.seq").alias("sell_seq"),
             F.col("sale.is_synthetic").alias("is_synthetic"),
-            F.row_number().over(parts).alias("part"),
+            "part",
             F.col("sale.ts").alias("sold_ts"),
             F.col("lot.ts").alias("acquired_ts"),
             F.floor(held_seconds / 86_400).alias("held_days"),
